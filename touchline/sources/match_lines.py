@@ -37,57 +37,68 @@ ACCEPTED, SKIPPED, REJECTED = "accepted", "skipped", "rejected"
 REASONS = ["field_count", "match_id", "round", "date", "score"]
 
 
+def unquote(f: Column) -> Column:
+    """A field without its enclosing double quotes, inner doubled quotes made
+    single; other fields unchanged."""
+    return F.when((F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
+                  F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+                  ).otherwise(f)
+
+
 def split_fields(line: Column) -> Column:
-    """The line's fields, quote-aware, with enclosing quotes removed."""
-    raw = F.split(line, FIELD_SPLIT, -1)
-    return F.transform(
-        raw, lambda f: F.when(
-            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f))
+    """The line's raw fields (quotes still on), split on commas outside quotes."""
+    return F.split(line, FIELD_SPLIT, -1)
 
 
-def _field(fields: Column, n: Column, i: int) -> Column:
-    """Match column ``i`` (0-based) of a line with ``n`` fields."""
+def _field(parts: Column, n: Column, i: int) -> Column:
+    """Match column ``i`` (0-based) of a line with ``n`` fields, unquoted."""
     if i < 4:
-        return F.get(fields, F.lit(i))
-    return F.when(n == 18, F.get(fields, F.lit(i + 1))).otherwise(F.get(fields, F.lit(i)))
+        return unquote(F.get(parts, F.lit(i)))
+    return unquote(F.when(n == 18, F.get(parts, F.lit(i + 1))).otherwise(F.get(parts, F.lit(i))))
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``status`` (accepted, skipped, rejected), ``reason`` (first failing
-    test of a rejected line) and the sixteen typed match columns (null unless
-    accepted) to every row of ``lines``."""
-    fields = split_fields(F.col(line_col))
-    df = lines.withColumn("_f", fields).withColumn("_n", F.size("_f"))
-    f, n = F.col("_f"), F.col("_n")
-    raw = {c: _field(f, n, i) for i, c in enumerate(MATCH_COLUMNS)}
-    date_ok = raw["match_date"].rlike(DATE_TEXT) & \
-        F.call_function("try_to_date", raw["match_date"], F.lit(DATE_FORMAT)).isNotNull()
-    id_ok = raw["match_id"].rlike(DIGITS) & raw["match_id"].try_cast("bigint").isNotNull()
-    round_ok = (raw["round"] == "") | (raw["round"].rlike(DIGITS) & raw["round"].try_cast("int").isNotNull())
-    score_ok = (raw["home_score"].rlike(DIGITS) & raw["home_score"].try_cast("int").isNotNull()
-                & raw["visitor_score"].rlike(DIGITS) & raw["visitor_score"].try_cast("int").isNotNull())
-    skipped = (F.col(line_col) == "") | (F.get(f, F.lit(0)) == "id")
-    reason = (F.when(skipped, F.lit(None))
-              .when(~n.between(16, 18), "field_count")
-              .when(~id_ok, "match_id")
-              .when(~round_ok, "round")
-              .when(~date_ok, "date")
-              .when(~score_ok, "score"))
-    df = df.withColumn("reason", reason).withColumn(
-        "status", F.when(skipped, SKIPPED).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED))
-    ok = F.col("status") == ACCEPTED
+    test of a rejected line) and the sixteen typed match columns to every row
+    of ``lines``.  Typed values are meaningful for accepted rows only.
+
+    The line is split once, in a projection, and its sixteen fields are
+    produced by one ``inline`` generator over that projection.  The generator
+    is a boundary the optimizer does not push filters through, so a later
+    filter on ``status`` cannot copy the split into every test; each test and
+    each cast then runs once per line on plain columns."""
+    keep = list(lines.columns)
+    parts = F.col("_parts")
+    n = F.size(parts)
+    split = lines.select(*keep, split_fields(F.col(line_col)).alias("_parts"))
+    fields = split.select(*keep, F.inline(F.array(F.struct(
+        n.alias("_n"), unquote(F.get(parts, F.lit(0))).alias("_first"),
+        *[_field(parts, n, i).alias(f"_{c}") for i, c in enumerate(MATCH_COLUMNS)]))))
+    raw = {c: F.col(f"_{c}") for c in MATCH_COLUMNS}
     typed = {
         "match_id": raw["match_id"].try_cast("bigint"),
         "round": F.when(raw["round"] != "", raw["round"].try_cast("int")),
-        "match_date": F.call_function("try_to_date", raw["match_date"], F.lit(DATE_FORMAT)),
-        "home_score": raw["home_score"].try_cast("int"),
-        "visitor_score": raw["visitor_score"].try_cast("int"),
+        "match_date": F.when(raw["match_date"].rlike(DATE_TEXT),
+                             F.call_function("try_to_date", raw["match_date"], F.lit(DATE_FORMAT))),
+        "home_score": F.when(raw["home_score"].rlike(DIGITS), raw["home_score"].try_cast("int")),
+        "visitor_score": F.when(raw["visitor_score"].rlike(DIGITS), raw["visitor_score"].try_cast("int")),
     }
-    cols = [F.when(ok, typed.get(c, raw[c])).alias(c) for c in MATCH_COLUMNS]
-    keep = [c for c in lines.columns]
-    return df.select(*keep, "status", "reason", *cols)
+    values = fields.select(*keep, "_n", "_first", *[typed.get(c, raw[c]).alias(c) for c in MATCH_COLUMNS],
+                           raw["match_id"].rlike(DIGITS).alias("_id_digits"),
+                           raw["round"].alias("_round_text"))
+    nn = F.col("_n")
+    skipped = (F.col(line_col) == "") | (F.col("_first") == "id")
+    round_ok = (F.col("_round_text") == "") | F.col("round").isNotNull()
+    reason = (F.when(skipped, F.lit(None))
+              .when(~nn.between(16, 18), "field_count")
+              .when(~F.col("_id_digits") | F.col("match_id").isNull(), "match_id")
+              .when(~round_ok, "round")
+              .when(F.col("match_date").isNull(), "date")
+              .when(F.col("home_score").isNull() | F.col("visitor_score").isNull(), "score"))
+    with_reason = values.withColumn("reason", reason)
+    status = (F.when(skipped, SKIPPED).when(F.col("reason").isNull(), ACCEPTED)
+              .otherwise(REJECTED))
+    return with_reason.select(*keep, status.alias("status"), "reason", *MATCH_COLUMNS)
 
 
 def load_match_lines(lines: DataFrame) -> DataFrame:
