@@ -46,8 +46,12 @@ def unquote(f: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's raw fields (quotes still on), split on commas outside quotes."""
-    return F.split(line, FIELD_SPLIT, -1)
+    """The line's raw fields (quotes still on), split on commas outside quotes.
+
+    Lines without a double quote (nearly all) take the plain one-character
+    split; only lines holding a quote pay for the quote-aware pattern."""
+    return F.when(F.instr(line, '"') == 0, F.split(line, F.lit(","), -1)) \
+        .otherwise(F.split(line, FIELD_SPLIT, -1))
 
 
 def _field(parts: Column, n: Column, i: int) -> Column:
@@ -62,18 +66,18 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     test of a rejected line) and the sixteen typed match columns to every row
     of ``lines``.  Typed values are meaningful for accepted rows only.
 
-    The line is split once, in a projection, and its sixteen fields are
-    produced by one ``inline`` generator over that projection.  The generator
-    is a boundary the optimizer does not push filters through, so a later
-    filter on ``status`` cannot copy the split into every test; each test and
-    each cast then runs once per line on plain columns."""
+    The line is split once, by a one-element ``explode`` generator.  The
+    generator is a boundary the optimizer does not push filters through, so a
+    later filter on ``status`` cannot copy the split into every test; the
+    fields, tests and casts above it are plain projections over the split
+    array and stay in generated code."""
     keep = list(lines.columns)
     parts = F.col("_parts")
     n = F.size(parts)
-    split = lines.select(*keep, split_fields(F.col(line_col)).alias("_parts"))
-    fields = split.select(*keep, F.inline(F.array(F.struct(
-        n.alias("_n"), unquote(F.get(parts, F.lit(0))).alias("_first"),
-        *[_field(parts, n, i).alias(f"_{c}") for i, c in enumerate(MATCH_COLUMNS)]))))
+    split = lines.select(*keep, F.explode(F.array(split_fields(F.col(line_col)))).alias("_parts"))
+    fields = split.select(
+        *keep, n.alias("_n"), unquote(F.get(parts, F.lit(0))).alias("_first"),
+        *[_field(parts, n, i).alias(f"_{c}") for i, c in enumerate(MATCH_COLUMNS)])
     raw = {c: F.col(f"_{c}") for c in MATCH_COLUMNS}
     typed = {
         "match_id": raw["match_id"].try_cast("bigint"),
