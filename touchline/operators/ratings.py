@@ -123,19 +123,25 @@ def _solve_massey(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"season": season, "team": names, "games": games, "rating": 100.0 + s})
 
 
+def season_groups(p: DataFrame) -> DataFrame:
+    """Per season, the groups of teams connected through that season's
+    matches (rows of ``p``: season, home_team, visitor_team).
+    Returns season, team, component (the group's smallest team name)."""
+    def node(team):
+        return F.struct(F.col("season").alias("season"), F.col(team).alias("team"))
+    groups = connected_components(p.select(node("home_team").alias("src"),
+                                           node("visitor_team").alias("dst")))
+    return groups.select(F.col("node.season").alias("season"),
+                         F.col("node.team").alias("team"),
+                         F.col("component.team").alias("component"))
+
+
 def massey_ratings(m: DataFrame) -> DataFrame:
     """Per season, least-squares ratings on goal margins within each group of
     teams connected by that season's matches; ratings average 100."""
     p = m.select(season_of("match_date").alias("season"), "home_team", "visitor_team",
                  (F.col("home_score") - F.col("visitor_score")).alias("margin"))
-    def node(team):
-        return F.struct(F.col("season").alias("season"), F.col(team).alias("team"))
-    groups = connected_components(p.select(node("home_team").alias("src"),
-                                           node("visitor_team").alias("dst")))
-    # A group is named by its smallest team within the season.
-    groups = groups.select(F.col("node.season").alias("season"),
-                           F.col("node.team").alias("team"),
-                           F.col("component.team").alias("component"))
+    groups = season_groups(p)
     sides = p.selectExpr("season", "stack(2, home_team, margin, visitor_team, -margin) AS (team, margin)")
     per_team = (sides.groupBy("season", "team")
                 .agg(F.count(F.lit(1)).alias("games"), F.sum("margin").cast("double").alias("margin")))

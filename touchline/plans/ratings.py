@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.ranking import competition_rank
-from touchline.operators import approx, graph, ratings
+from touchline.operators import approx, graph, models, ratings
 from touchline.sources.tables import distinct_matches, match_results, played_matches
 
 _COLS = ["match_date", "home_team", "visitor_team", "home_score", "visitor_score"]
@@ -78,3 +78,20 @@ s AS (SELECT regexp_replace(stadium, '^\\s+|\\s+$', '', 'g') AS stadium, count(*
       FROM m GROUP BY 1)
 SELECT stadium, CAST(matches AS DOUBLE) AS matches FROM s
 WHERE matches >= 0.01 * (SELECT count(*) FROM m)"""
+
+
+def outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home win, draw and away win probabilities for the 2021-2023 matches,
+    from a model fitted on seasons up to 2020 with pre-match features only."""
+    return models.predict_outcomes(played_matches(match_results(spark, data_dir), _COLS))
+
+
+def outcome_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test log loss of outcome_model and of the training outcome shares."""
+    m = played_matches(match_results(spark, data_dir), _COLS)
+    return models.outcome_log_loss(models.predict_outcomes(m), m)
+
+
+def goal_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-season Poisson attack and defence strengths and home advantage."""
+    return models.goal_rates(played_matches(match_results(spark, data_dir), _COLS))
