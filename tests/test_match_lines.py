@@ -74,3 +74,17 @@ def test_odd_lines(spark):
     assert reasons == {6: "date", 7: "date", 8: "score", 9: "score", 10: "score",
                        11: "match_id", 12: "round", 14: "field_count", 15: "field_count",
                        16: "field_count"}
+
+
+def test_load_job_writes_table_and_quarantine(spark, data_root, tmp_path):
+    from touchline.plans.loading import loaded_table, quarantine, run_load_lines
+    lines = match_lines(spark, f"{data_root}/odd")
+    out = str(tmp_path / "loaded")
+    run_load_lines(lines, out)
+    key = repr
+    assert sorted(map(tuple, loaded_table(spark, out).collect()), key=key) == \
+        sorted(map(tuple, load_match_lines(lines).collect()), key=key)
+    assert sorted(map(tuple, quarantine(spark, out).collect()), key=key) == \
+        sorted(map(tuple, malformed_match_lines(lines).collect()), key=key)
+    run_load_lines(lines, out)
+    assert loaded_table(spark, out).count() == load_match_lines(lines).count()
