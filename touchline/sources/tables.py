@@ -37,9 +37,13 @@ def distinct_matches(results: DataFrame, columns: list[str] | None = None,
                      played_only: bool = False) -> DataFrame:
     """One row per match_id, keeping ``columns`` (all sixteen by default).
 
-    Rows that share a match_id are copies, so keeping any one of them is exact.
-    Columns are pruned and the played filter applied *before* the shuffle, so
-    the scan reads only what the report needs and the filter reaches Parquet.
+    Rows that share a match_id are copies, so the distinct projected rows are
+    exactly one per match_id.  ``distinct`` plans as a hash aggregate with a
+    map-side partial step (repeated copies collapse before the shuffle),
+    where deduplicating on match_id alone would sort-aggregate the other
+    columns.  Columns are pruned and the played filter applied before the
+    shuffle, so the scan reads only what the report needs and the filter
+    reaches Parquet.
     """
     cols = list(MATCH_COLUMNS if columns is None else columns)
     if "match_id" not in cols:
@@ -47,7 +51,7 @@ def distinct_matches(results: DataFrame, columns: list[str] | None = None,
     df = results
     if played_only:
         df = df.where(F.col("home_score").isNotNull() & F.col("visitor_score").isNotNull())
-    return df.select(*cols).dropDuplicates(["match_id"])
+    return df.select(*cols).distinct()
 
 
 def played_matches(results: DataFrame, columns: list[str] | None = None) -> DataFrame:
