@@ -118,3 +118,20 @@ def test_one_scan_agrees_with_jobs_on_table(spark, data_root):
         RJ.JOBS[job](spark, match_lines(spark, d), out)
         written = _read_text(f"{out}/report" if job in SAVED else out)
         assert sorted(written) == sorted(by_report[job]), job
+
+
+def test_command_line_writes_all_reports(tmp_path):
+    import subprocess
+    import sys
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "batch-1.csv").write_text(FIXTURE, encoding="utf-8")
+    out = tmp_path / "out"
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    ckpt = tmp_path / "ckpt"
+    subprocess.run([sys.executable, "-m", "touchline", "all", str(folder), str(out),
+                    "--checkpoint-dir", str(ckpt)],
+                   check=True, cwd=repo, env=env, timeout=600, capture_output=True)
+    for job, lines in EXPECTED.items():
+        assert _read_text(str(out / f"report={job}")) == lines, job

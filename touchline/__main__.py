@@ -1,6 +1,6 @@
 """Command line: run a classic match-file report.
 
-    python -m touchline JOB INPUT OUTPUT [--lines]
+    python -m touchline JOB INPUT OUTPUT [--lines] [--checkpoint-dir DIR]
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="output folder, replaced")
     parser.add_argument("--lines", action="store_true",
                         help="INPUT is a Parquet table of (file_name, line_no, line)")
+    parser.add_argument("--checkpoint-dir",
+                        help="shared checkpoint folder, used when the cluster names none")
     args = parser.parse_args(argv)
-    spark = build_session(f"touchline-{args.job}")
+    spark = build_session(f"touchline-{args.job}", checkpoint_dir=args.checkpoint_dir)
     lines = spark.read.parquet(args.input) if args.lines else read_match_files(spark, args.input)
     if args.job == "all":
         reference_jobs.run_all_reports(spark, lines, args.output)
