@@ -24,11 +24,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Each round moves every label one hop; the loop stops when a round changes
     nothing, so the number of rounds is the graph's diameter plus one.  The
     driver only reads one count per round."""
+    # The distinct edge list is materialised once; every round reads it
+    # instead of recomputing it from the source rows.
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct())
-    nodes = edges.select(F.col("src").alias("node")).unionByName(
-        edges.select(F.col("dst").alias("node"))).distinct()
+            .distinct()).checkpoint()
+    nodes = both.select(F.col("src").alias("node")).distinct()
+    both = both.where(F.col("src") != F.col("dst"))
     # Start from the smallest neighbour (or self).
     labels = (both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
               .join(nodes, "node", "right")

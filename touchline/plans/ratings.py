@@ -22,12 +22,18 @@ def team_strength_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of teams on the graph of who beat whom (loser -> winner)."""
     m = played_matches(match_results(spark, data_dir), _COLS)
     hs, vs = F.col("home_score"), F.col("visitor_score")
-    edges = (m.where(hs != vs)
-             .select(F.when(hs < vs, F.col("home_team")).otherwise(F.col("visitor_team")).alias("src"),
-                     F.when(hs < vs, F.col("visitor_team")).otherwise(F.col("home_team")).alias("dst"),
-                     F.lit(1.0).alias("w")))
-    nodes = m.select(F.explode(F.array("home_team", "visitor_team")).alias("team")).distinct()
-    comps = graph.team_components(m)
+    # One pass over the matches: results per ordered pair of teams.  Edges,
+    # nodes and components all come from this small table.
+    pairs = (m.groupBy("home_team", "visitor_team")
+             .agg(F.count_if(hs > vs).alias("home_wins"), F.count_if(hs < vs).alias("away_wins"))
+             .checkpoint())
+    edges = (pairs.select(F.col("visitor_team").alias("src"), F.col("home_team").alias("dst"),
+                          F.col("home_wins").cast("double").alias("w"))
+             .unionByName(pairs.select(F.col("home_team").alias("src"), F.col("visitor_team").alias("dst"),
+                                       F.col("away_wins").cast("double").alias("w")))
+             .where(F.col("w") > 0))
+    nodes = pairs.select(F.explode(F.array("home_team", "visitor_team")).alias("team")).distinct()
+    comps = graph.team_components(pairs)
     scores = graph.pagerank(edges, nodes, comps)
     return competition_rank(scores, [], [("score", True)], "score_rank") \
         .select("team", "score", "score_rank")
