@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.schema import MATCH_COLUMNS
 
@@ -105,15 +106,26 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return with_reason.select(*keep, status.alias("status"), "reason", *MATCH_COLUMNS)
 
 
+def rows_with_status(classified: DataFrame, status: str | list[str], columns: list[str]) -> DataFrame:
+    """The ``columns`` of classified rows whose status is ``status`` (or one
+    of a list of statuses).
+
+    Selected through a generator rather than a filter: a filter on status
+    would be pushed below the projections and re-evaluate every validation
+    test inside it, while the generator reads the computed columns once."""
+    statuses = [status] if isinstance(status, str) else list(status)
+    picked = F.when(F.col("status").isin(statuses), F.array(F.struct(*columns))).otherwise(
+        F.array().cast(T.ArrayType(classified.select(F.struct(*columns)).schema[0].dataType)))
+    return classified.select(F.inline(picked))
+
+
 def load_match_lines(lines: DataFrame) -> DataFrame:
     """Accepted lines as typed matches: file_name, line_no and the sixteen
     match columns.  Repeated lines and repeated match ids all stay."""
-    return (classify_lines(lines).where(F.col("status") == ACCEPTED)
-            .select("file_name", "line_no", *MATCH_COLUMNS))
+    return rows_with_status(classify_lines(lines), ACCEPTED, ["file_name", "line_no", *MATCH_COLUMNS])
 
 
 def malformed_match_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines with the first reason each fails:
     file_name, line_no, line, reason."""
-    return (classify_lines(lines).where(F.col("status") == REJECTED)
-            .select("file_name", "line_no", "line", "reason"))
+    return rows_with_status(classify_lines(lines), REJECTED, ["file_name", "line_no", "line", "reason"])
