@@ -106,6 +106,16 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return with_reason.select(*keep, status.alias("status"), "reason", *MATCH_COLUMNS)
 
 
+def spread_small_input(lines: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the session has cores over all
+    cores before the CPU-heavy parse.  Large inputs already have more splits
+    than cores and are returned unchanged, so they never pay a shuffle."""
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target)
+    return lines
+
+
 def rows_with_status(classified: DataFrame, status: str | list[str], columns: list[str]) -> DataFrame:
     """The ``columns`` of classified rows whose status is ``status`` (or one
     of a list of statuses).
@@ -122,10 +132,12 @@ def rows_with_status(classified: DataFrame, status: str | list[str], columns: li
 def load_match_lines(lines: DataFrame) -> DataFrame:
     """Accepted lines as typed matches: file_name, line_no and the sixteen
     match columns.  Repeated lines and repeated match ids all stay."""
-    return rows_with_status(classify_lines(lines), ACCEPTED, ["file_name", "line_no", *MATCH_COLUMNS])
+    return rows_with_status(classify_lines(spread_small_input(lines)), ACCEPTED,
+                            ["file_name", "line_no", *MATCH_COLUMNS])
 
 
 def malformed_match_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines with the first reason each fails:
     file_name, line_no, line, reason."""
-    return rows_with_status(classify_lines(lines), REJECTED, ["file_name", "line_no", "line", "reason"])
+    return rows_with_status(classify_lines(spread_small_input(lines)), REJECTED,
+                            ["file_name", "line_no", "line", "reason"])
