@@ -33,20 +33,30 @@ def longest_runs(app: DataFrame, member: F.Column) -> DataFrame:
     earliest longest run (null when streak is 0)."""
     a = app.withColumn("_in", member)
     chunk = Window.partitionBy("team", "season").orderBy("match_date", "match_id")
+    # One window spec: position, season size, and the number of non-member
+    # matches so far, which stays constant along a run and so names it.
     a = (a.withColumn("_pos", F.row_number().over(chunk))
-         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("team", "season"))))
-    runs_w = Window.partitionBy("team", "season", "_in").orderBy("match_date", "match_id")
-    a = a.withColumn("_grp", F.col("_pos") - F.row_number().over(runs_w))
+         .withColumn("_n", F.count(F.lit(1)).over(
+             chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+         .withColumn("_grp", F.sum(F.when(F.col("_in"), 0).otherwise(1)).over(
+             chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     key = F.struct("match_date", "match_id")
-    runs = (a.where("_in").groupBy("team", "season", "_grp")
-            .agg(F.count(F.lit(1)).alias("len"), F.min("_pos").alias("first_pos"),
-                 F.max("_pos").alias("last_pos"), F.min(key).alias("start"),
-                 F.max(key).alias("end"), F.first("_n").alias("n")))
+    member = F.col("_in")
+    # One aggregation per (team, season, run id) gives each run and the
+    # season's bounds; it is checkpointed because every later step reads it.
+    g = (a.groupBy("team", "season", "_grp")
+         .agg(F.count_if(member).alias("len"),
+              F.min(F.when(member, F.col("_pos"))).alias("first_pos"),
+              F.max(F.when(member, F.col("_pos"))).alias("last_pos"),
+              F.min(F.when(member, key)).alias("start"), F.max(F.when(member, key)).alias("end"),
+              F.min(key).alias("g_first"), F.max(key).alias("g_last"), F.first("_n").alias("n"))
+         .checkpoint())
+    runs = g.where(F.col("len") > 0)
     # Level 2: chains of runs across seasons.  Each season is summarised by
     # its match count, its leading run (ends at a chain) and trailing run
     # (starts a chain); a season made of one run carries a chain through.
-    seasons = a.groupBy("team", "season").agg(
-        F.first("_n").alias("n"), F.min(key).alias("s_first"), F.max(key).alias("s_last"))
+    seasons = g.groupBy("team", "season").agg(
+        F.first("n").alias("n"), F.min("g_first").alias("s_first"), F.max("g_last").alias("s_last"))
     lead = runs.where(F.col("first_pos") == 1).select(
         "team", "season", F.col("len").alias("lead_len"), F.col("end").alias("lead_end"))
     trail = runs.where(F.col("last_pos") == F.col("n")).select(
@@ -78,7 +88,7 @@ def longest_runs(app: DataFrame, member: F.Column) -> DataFrame:
         F.max_by(F.struct("len", "start", "end"),
                  F.struct(F.col("len"), F.struct(-F.datediff(F.col("start.match_date"), F.lit("1970-01-01")),
                                                  -F.col("start.match_id")))).alias("b"))
-    teams = app.select("team").distinct()
+    teams = seasons.select("team").distinct()
     return (teams.join(best, "team", "left")
             .select("team", F.coalesce(F.col("b.len"), F.lit(0)).cast("bigint").alias("streak"),
                     F.col("b.start.match_date").alias("start_date"),
