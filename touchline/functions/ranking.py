@@ -6,6 +6,10 @@ helpers rank through a histogram of the distinct sort keys instead: rows are
 first counted per distinct key (a map-side combined aggregate), the prefix sum
 runs over the distinct keys only, and the rank joins back on the key.  The
 window input is bounded by the number of distinct score tuples, not by rows.
+
+The ranked table is read twice (for the histogram and for the join back), so
+it is checkpointed first: inputs here are per-team aggregates, far cheaper to
+write once than to recompute from the match table.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ def competition_rank(df: DataFrame, by: Sequence[str], order: Order,
     With no ``by`` columns the rank is global (see ``global_rank``)."""
     if not by:
         return global_rank(df, order, rank_col)
+    df = df.checkpoint()
     keys = [c for c, _ in order]
     hist = df.groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("_ties"))
     ahead = (Window.partitionBy(*by) if by else Window).orderBy(*_sorted(order)) \
@@ -44,6 +49,7 @@ def rows_strictly_after(df: DataFrame, by: Sequence[str], order: Order,
                         out_col: str) -> DataFrame:
     """Add ``out_col`` = the number of rows of the same ``by`` group that sort
     strictly *after* the row on ``order`` (worse, for a ranking)."""
+    df = df.checkpoint()
     keys = [c for c, _ in order]
     hist = df.groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("_ties"))
     after = (Window.partitionBy(*by) if by else Window).orderBy(*_sorted(order)) \
@@ -62,6 +68,7 @@ def global_rank(df: DataFrame, order: Order, rank_col: str = "rank") -> DataFram
     checkpointed to keep it fixed, each partition ranks its own keys, and
     a prefix sum over the per-partition counts (one row per partition, a
     bounded table) supplies each partition's offset."""
+    df = df.checkpoint()
     keys = [c for c, _ in order]
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hist = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ties"))

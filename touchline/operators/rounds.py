@@ -42,7 +42,8 @@ def cumulative_points_by_round(m: DataFrame) -> DataFrame:
 def position_by_round(m: DataFrame) -> DataFrame:
     """Every team's position after each round of its season (from its first
     round on, whether or not it played that round)."""
-    r = _per_round(m)
+    # Read by three branches below: materialised once.
+    r = _per_round(m).checkpoint()
     rounds = r.select("season", "round").distinct()
     first = r.groupBy("season", "team").agg(F.min("round").alias("first_round"))
     # (season, round) pairs are few per season; adaptive execution turns this
