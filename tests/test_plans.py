@@ -8,19 +8,30 @@ import re
 
 import pytest
 
+from touchline.operators import standings
 from touchline.plans import match_reports, reference_jobs
 from touchline.sources.match_lines import load_match_lines
-from touchline.sources.tables import match_lines
+from touchline.sources.tables import match_lines, match_results, played_matches
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", ["league_table", "season_summary", "coach_head_to_head",
-                                   "goal_balance", "biggest_wins", "state_summary"])
+def _season_totals(spark, data_dir):
+    """The per-team season totals a league table ranks (read before ranking)."""
+    cols = ["match_date", "home_team", "visitor_team", "home_score", "visitor_score"]
+    return standings.season_table_totals(played_matches(match_results(spark, data_dir), cols))
+
+
+BUILDERS = {"season_totals": _season_totals,
+            **{q: getattr(match_reports, q) for q in
+               ["season_summary", "coach_head_to_head", "goal_balance", "biggest_wins", "state_summary"]}}
+
+
+@pytest.mark.parametrize("query", sorted(BUILDERS))
 def test_scan_is_pruned_and_filtered(spark, sf0001, query):
-    plan = _plan(getattr(match_reports, query)(spark, sf0001))
+    plan = _plan(BUILDERS[query](spark, sf0001))
     assert "PushedFilters: [IsNotNull(home_score), IsNotNull(visitor_score)" in plan
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
     assert scans
