@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import season_of
+from touchline.functions.joins import join_small
 from touchline.functions.ranking import competition_rank
 from touchline.operators.matches import team_sides
 
@@ -44,11 +45,12 @@ def position_by_round(m: DataFrame) -> DataFrame:
     round on, whether or not it played that round)."""
     # Read by three branches below: materialised once.
     r = _per_round(m).checkpoint()
-    rounds = r.select("season", "round").distinct()
+    rounds = r.select("season", "round").distinct().checkpoint()
     first = r.groupBy("season", "team").agg(F.min("round").alias("first_round"))
-    # (season, round) pairs are few per season; adaptive execution turns this
-    # join into a broadcast once it has measured that side.
-    grid = (first.join(rounds, "season")
+    # The (season, round) pairs are few; after a size check they are
+    # broadcast, so the season-keyed join does not shuffle every team of a
+    # season to one task.
+    grid = (join_small(first, rounds, "season")
             .where(F.col("round") >= F.col("first_round")).select("season", "team", "round"))
     filled = grid.join(r, ["season", "team", "round"], "left")
     upto = Window.partitionBy("season", "team").orderBy("round") \
