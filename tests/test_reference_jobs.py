@@ -135,3 +135,13 @@ def test_command_line_writes_all_reports(tmp_path):
                    check=True, cwd=repo, env=env, timeout=600, capture_output=True)
     for job, lines in EXPECTED.items():
         assert _read_text(str(out / f"report={job}")) == lines, job
+
+
+def test_empty_input_writes_empty_reports(spark):
+    empty = spark.createDataFrame([], "file_name string, line_no bigint, line string")
+    for job in ("average_goals", "wins_per_team", "champions"):
+        out = tempfile.mkdtemp(prefix=f"empty-{job}-")
+        result = RJ.JOBS[job](spark, empty, out)
+        assert result.count() == 0
+        folder = f"{out}/report" if job in SAVED else out
+        assert _read_text(folder) == []
