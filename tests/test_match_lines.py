@@ -88,3 +88,23 @@ def test_load_job_writes_table_and_quarantine(spark, data_root, tmp_path):
         sorted(map(tuple, malformed_match_lines(lines).collect()), key=key)
     run_load_lines(lines, out)
     assert loaded_table(spark, out).count() == load_match_lines(lines).count()
+
+
+def test_upsert_lines_matches_brute_force(spark, data_root):
+    from touchline.plans.match_table import upsert_match_lines
+    d = f"{data_root}/odd"
+    base = {r[0]: tuple(r) for r in duckdb.sql(
+        f"SELECT DISTINCT * FROM '{d}/match_results.parquet'").fetchall()}
+    rows = duckdb.sql(f"SELECT file_name, line_no, line FROM '{d}/match_lines.parquet'").fetchall()
+    latest = {}
+    for fn, ln, line in rows:
+        st, _, row = classify(line)
+        if st == "accepted":
+            k = (fn.encode("utf-8"), ln)
+            if row[0] not in latest or k > latest[row[0]][0]:
+                latest[row[0]] = (k, row)
+    want = dict(base)
+    for mid, (_, row) in latest.items():
+        want[mid] = row
+    got = {r.match_id: tuple(r) for r in upsert_match_lines(spark, d).collect()}
+    assert got == want
