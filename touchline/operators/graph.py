@@ -64,19 +64,32 @@ _PR_SCHEMA = T.StructType([T.StructField("team", T.StringType()),
                            T.StructField("x", T.DoubleType())])
 
 
+PR_TOL = 1e-15
+PR_MAX_ITER = 10_000
+
+
 def _solve_component(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Solve (I - d*M) x = 1 for one component, where M[t, u] = w(u, t) / L[u]
-    over u with outgoing weight.  Rows: kind 'node' (team) or 'edge' (src,
-    dst, w)."""
+    """Solve x = 1 + d*M*x for one component, where (M x)[t] sums
+    x[u] * w(u, t) / L[u] over edges u -> t.  Rows: kind 'node' (team) or
+    'edge' (src, dst, w).  The map is a contraction (factor d), so the
+    fixed-point iteration converges geometrically; each step costs one pass
+    over the component's edge arrays, with no dense matrix."""
     nodes = sorted(pdf.loc[pdf["kind"] == "node", "src"].unique())
     idx = {t: i for i, t in enumerate(nodes)}
     n = len(nodes)
     e = pdf[pdf["kind"] == "edge"]
-    out_w = e.groupby("src")["w"].sum()
-    mat = np.zeros((n, n))
-    for s, d, w in zip(e["src"], e["dst"], e["w"]):
-        mat[idx[d], idx[s]] += w / out_w[s]
-    x = np.linalg.solve(np.eye(n) - DAMPING * mat, np.ones(n))
+    src = e["src"].map(idx).to_numpy(dtype=np.int64)
+    dst = e["dst"].map(idx).to_numpy(dtype=np.int64)
+    w = e["w"].to_numpy(dtype=float)
+    out_w = np.bincount(src, w, n)
+    share = w / out_w[src] if len(w) else w
+    x = np.ones(n)
+    for _ in range(PR_MAX_ITER):
+        nxt = 1.0 + DAMPING * np.bincount(dst, share * x[src], n)
+        done = np.max(np.abs(nxt - x)) <= PR_TOL * np.max(np.abs(nxt))
+        x = nxt
+        if done:
+            break
     return pd.DataFrame({"team": nodes, "x": x})
 
 
@@ -88,9 +101,9 @@ def pagerank(edges: DataFrame, nodes: DataFrame, components: DataFrame) -> DataF
 
     The fixed point p = c*1 + d*M*p with c = (1 - d + d*D)/N is, per
     component C, p_C = c * x_C where x_C solves (I - d*M_C) x_C = 1; c then
-    follows from sum(p) = 1.  So each component is solved exactly by one
-    grouped task (its size is bounded by the component, not by the data), and
-    one global sum normalises: no power iteration and no tolerance.
+    follows from sum(p) = 1.  So each component is solved by one grouped
+    task over its own edges (bounded by the component, not by the data), and
+    one global sum normalises.
     Returns team, score."""
     w = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
     e = (w.join(components.select(F.col("team").alias("src"), "component"), "src")
