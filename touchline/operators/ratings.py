@@ -97,28 +97,52 @@ _MASSEY_SCHEMA = T.StructType([
     T.StructField("games", T.LongType()), T.StructField("rating", T.DoubleType())])
 
 
+MASSEY_TOL = 1e-14
+
+
 def _solve_massey(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Least-squares strengths of one (season, group), summing to zero."""
+    """Least-squares strengths of one (season, group), summing to zero.
+
+    The normal equations are L s = b with L the group's match Laplacian
+    (games on the diagonal, minus meetings off it) and b the margin sums.
+    For a connected group b sums to zero and conjugate gradients started at
+    zero stay orthogonal to the constant vector, so they converge to the one
+    solution with sum(s) = 0.  L is applied through the pair arrays, never
+    formed as a dense matrix."""
     teams = pdf[pdf["kind"] == "team"]
     names = sorted(teams["a"])
     idx = {t: i for i, t in enumerate(names)}
     n = len(names)
-    lap = np.zeros((n, n))
-    rhs = np.zeros(n)
     games = np.zeros(n, dtype=np.int64)
-    for a, g, s in zip(teams["a"], teams["games"], teams["margin"]):
-        lap[idx[a], idx[a]] += g
-        rhs[idx[a]] += s
-        games[idx[a]] = g
+    rhs = np.zeros(n)
+    ti = teams["a"].map(idx).to_numpy(dtype=np.int64)
+    games[ti] = teams["games"].to_numpy(dtype=np.int64)
+    rhs[ti] = teams["margin"].to_numpy(dtype=float)
     pairs = pdf[pdf["kind"] == "pair"]
-    for a, b, g in zip(pairs["a"], pairs["b"], pairs["games"]):
-        lap[idx[a], idx[b]] -= g
-        lap[idx[b], idx[a]] -= g
-    # The Laplacian of a connected group has rank n-1; replacing one equation
-    # by sum(s) = 0 fixes the solution uniquely.
-    lap[-1, :] = 1.0
-    rhs[-1] = 0.0
-    s = np.linalg.solve(lap, rhs)
+    pa = pairs["a"].map(idx).to_numpy(dtype=np.int64)
+    pb = pairs["b"].map(idx).to_numpy(dtype=np.int64)
+    pg = pairs["games"].to_numpy(dtype=float)
+    diag = games.astype(float)
+
+    def lap(x):
+        return diag * x - np.bincount(pa, pg * x[pb], n) - np.bincount(pb, pg * x[pa], n)
+
+    s = np.zeros(n)
+    r = rhs - rhs.mean()
+    p = r.copy()
+    rr = float(r @ r)
+    scale = max(float(np.abs(rhs).max(initial=0.0)), 1.0)
+    for _ in range(10 * n + 10):
+        if np.sqrt(rr) <= MASSEY_TOL * scale:
+            break
+        lp = lap(p)
+        alpha = rr / float(p @ lp)
+        s += alpha * p
+        r -= alpha * lp
+        rr_new = float(r @ r)
+        p = r + (rr_new / rr) * p
+        rr = rr_new
+    s -= s.mean()
     season = int(pdf["season"].iloc[0])
     return pd.DataFrame({"season": season, "team": names, "games": games, "rating": 100.0 + s})
 
