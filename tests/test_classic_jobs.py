@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from touchline.plans import reference_jobs as RJ
+from touchline.plans import classic_jobs as RJ
 from touchline.sources.match_files import read_match_files
 
 FIXTURE = """\

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from touchline.operators import standings
-from touchline.plans import match_reports, reference_jobs
+from touchline.plans import match_reports, classic_jobs
 from touchline.sources.match_lines import load_match_lines
 from touchline.sources.tables import match_lines, match_results, played_matches
 
@@ -41,7 +41,7 @@ def test_scan_is_pruned_and_filtered(spark, sf0001, query):
 
 
 def test_one_scan_reads_lines_once(spark, sf0001):
-    totals = reference_jobs.all_report_totals(load_match_lines(match_lines(spark, sf0001)))
+    totals = classic_jobs.all_report_totals(load_match_lines(match_lines(spark, sf0001)))
     plan = _plan(totals)
     assert plan.count("FileScan parquet") == 1
     assert plan.count("Exchange hashpartitioning") == 1

@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import argparse
 
-from touchline.plans import reference_jobs
+from touchline.plans import classic_jobs
 from touchline.session import build_session
 from touchline.sources.match_files import read_match_files
 
 
 def main(argv: list[str] | None = None) -> None:
-    jobs = sorted(reference_jobs.JOBS) + ["all"]
+    jobs = sorted(classic_jobs.JOBS) + ["all"]
     parser = argparse.ArgumentParser(prog="touchline", description=__doc__)
     parser.add_argument("job", choices=jobs)
     parser.add_argument("input", help="folder of match files (or a Parquet table with --lines)")
@@ -26,9 +26,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"touchline-{args.job}", checkpoint_dir=args.checkpoint_dir)
     lines = spark.read.parquet(args.input) if args.lines else read_match_files(spark, args.input)
     if args.job == "all":
-        reference_jobs.run_all_reports(spark, lines, args.output)
+        classic_jobs.run_all_reports(spark, lines, args.output)
     else:
-        reference_jobs.JOBS[args.job](spark, lines, args.output)
+        classic_jobs.JOBS[args.job](spark, lines, args.output)
     spark.stop()
 
 
