@@ -25,10 +25,18 @@ def day_match_counters(changes: DataFrame) -> DataFrame:
             .groupBy(F.window("received_at", "1 day").alias("w"), "match_id")
             .agg(F.count_if(F.col("op") == UPSERT).alias("upserts"),
                  F.count_if(F.col("op") == DELETE).alias("deletes"))
-            .select(F.to_date(F.col("w.start")).alias("received_day"), "match_id",
+            .select(utc_day(F.col("w.start")).alias("received_day"), "match_id",
                     "upserts", "deletes"))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts) -> F.Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+
+
 class CounterSink:
     """``foreachBatch`` target appending updated counters under their batch id.
     A replayed batch overwrites its own folder with the same rows."""
