@@ -137,3 +137,16 @@ def biggest_wins(m: DataFrame, top: int = 10) -> DataFrame:
             .where(F.col("_above") < top).select("season", "margin"))
     return s.join(kept, ["season", "margin"], "left_semi").select(
         "season", "match_id", "home_team", "visitor_team", "home_score", "visitor_score", "margin")
+
+
+def home_advantage_by_season(m: DataFrame) -> DataFrame:
+    """Per season: matches, the home win share minus the away win share, and
+    the mean goal difference from the home side's view (by score)."""
+    hs, vs = F.col("home_score"), F.col("visitor_score")
+    return (m.groupBy(season_of("match_date").alias("season"))
+            .agg(F.count(F.lit(1)).alias("matches"),
+                 F.count_if(hs > vs).alias("_home"), F.count_if(hs < vs).alias("_away"),
+                 F.avg(hs - vs).alias("home_goal_difference"))
+            .select("season", "matches",
+                    ((F.col("_home") - F.col("_away")) / F.col("matches")).alias("home_advantage"),
+                    "home_goal_difference"))

@@ -395,3 +395,17 @@ RANK_CHANGE_BY_SEASON_SQL = f"""WITH {PLAYED_SQL}, {SIDES_SQL}, {TABLE_SQL}, {PO
 SELECT c.season, c.team, c.position, p2.position AS previous_position,
        p2.position - c.position AS places_gained
 FROM p c JOIN p p2 ON p2.team = c.team AND p2.season = c.season - 1"""
+
+
+def home_advantage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season: home win share minus away win share, and mean home goal difference."""
+    return summaries.home_advantage_by_season(
+        _played(spark, data_dir, ["match_date", "home_score", "visitor_score"]))
+
+
+HOME_ADVANTAGE_BY_SEASON_SQL = f"""WITH {PLAYED_SQL}
+SELECT CAST(year(match_date) AS INT) AS season, count(*) AS matches,
+       (count(*) FILTER (WHERE home_score > visitor_score)
+        - count(*) FILTER (WHERE home_score < visitor_score)) / count(*) AS home_advantage,
+       avg(home_score - visitor_score) AS home_goal_difference
+FROM m GROUP BY 1"""
