@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.columns import season_of
+from touchline.functions.joins import join_small
 from touchline.operators.matches import team_sides
 from touchline.operators.updates import deciding_changes
 from touchline.schema import DELETE, MATCH_COLUMNS
@@ -66,27 +67,33 @@ def apply_changes(table: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFr
     """Merge one batch of changes into ``table`` (with change keys).
 
     Returns the new table and the standings delta (new minus old
-    contributions of the matches the batch actually changed)."""
+    contributions of the matches the batch actually changed).
+
+    Only matches named in the batch are merged: the batch's match ids are
+    joined against the table after a size check (broadcast when small), so
+    untouched rows pass through without shuffling the table."""
     d = deciding_changes(batch).select(
         *MATCH_COLUMNS, F.col("op").alias("_op"), F.col("received_at").alias("_received_at"),
-        F.col("update_id").alias("_update_id"))
-    cur = table.alias("cur")
-    new = d.alias("new")
-    j = cur.join(new, F.col("cur.match_id") == F.col("new.match_id"), "full_outer")
+        F.col("update_id").alias("_update_id")).checkpoint()
+    ids = d.select("match_id")
+    untouched = join_small(table, ids, "match_id", "left_anti")
+    touched = join_small(table, ids, "match_id", "left_semi")
+    cur, new = touched.alias("cur"), d.alias("new")
+    j = cur.join(new, F.col("cur.match_id") == F.col("new.match_id"), "right_outer")
     cur_key = F.struct(F.col("cur._received_at"), F.col("cur._update_id"))
     new_key = F.struct(F.col("new._received_at"), F.col("new._update_id"))
     # The batch wins when the match is new, was never changed, or its change is newer.
-    take_new = F.col("new.match_id").isNotNull() & (
-        F.col("cur.match_id").isNull() | F.col("cur._received_at").isNull() | (new_key > cur_key))
+    take_new = F.col("cur.match_id").isNull() | F.col("cur._received_at").isNull() | (new_key > cur_key)
     cols = MATCH_COLUMNS + KEY_COLS
-    merged = j.select(*[F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"cur.{c}")).alias(c)
-                        for c in cols], take_new.alias("_changed"))
-    merged = merged.checkpoint()
-    changed_ids = merged.where("_changed").select("match_id")
-    old_rows = visible(table.join(changed_ids, "match_id", "left_semi"))
-    new_rows = visible(merged.where("_changed"))
-    delta = standing_contributions(old_rows, -1).unionByName(standing_contributions(new_rows, 1))
-    return merged.drop("_changed"), delta
+    merged_touched = j.select(
+        *[F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"cur.{c}")).alias(c) for c in cols],
+        take_new.alias("_changed")).checkpoint()
+    changed = merged_touched.where("_changed")
+    old_rows = visible(touched.join(changed.select("match_id"), "match_id", "left_semi"))
+    delta = standing_contributions(old_rows, -1).unionByName(
+        standing_contributions(visible(changed), 1))
+    merged = untouched.select(*cols).unionByName(merged_touched.select(*cols))
+    return merged, delta
 
 
 def add_standings(standings: DataFrame, delta: DataFrame) -> DataFrame:
