@@ -164,3 +164,14 @@ def test_approximations(spark, odd):
             target, tol = math.ceil(q * n), max(1, 0.01 * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(k - target) <= tol for k in ranks)
+
+
+def test_components_on_long_chain(spark):
+    from touchline.operators.graph import connected_components
+    # A 300-node path with names rising from one end, plus a separate pair:
+    # label chains lead to the smallest name and pointer jumping shortens them.
+    names = [f"n{i:04d}" for i in range(300)]
+    edges = [(a, b) for a, b in zip(names, names[1:])] + [("x1", "x2")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == {**{n: "n0000" for n in names}, "x1": "x1", "x2": "x1"}

@@ -21,9 +21,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     component.  ``edges`` has columns src and dst of one comparable type.
     Returns node, component.
 
-    Each round moves every label one hop; the loop stops when a round changes
-    nothing, so the number of rounds is the graph's diameter plus one.  The
-    driver only reads one count per round."""
+    Each round moves every label one hop and then lets every node take its
+    label's label (pointer jumping), so long chains collapse in about
+    logarithmically many rounds; the loop stops when a round changes
+    nothing.  The driver only reads one count per round."""
     # The distinct edge list is materialised once; every round reads it
     # instead of recomputing it from the source rows.
     both = (edges.select("src", "dst")
@@ -39,10 +40,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         moved = (both.join(labels.withColumnRenamed("node", "src"), "src")
                  .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("cand")))
-        new = (labels.join(moved, "node", "left")
-               .select("node", F.least("component", F.coalesce("cand", "component")).alias("component"),
-                       (F.col("cand") < F.col("component")).alias("_changed")))
-        new = new.checkpoint()
+        prop = labels.join(moved, "node", "left").select(
+            "node", F.col("component").alias("_old"),
+            F.least("component", F.coalesce("cand", "component")).alias("component"))
+        # Pointer jumping: a node also takes the label of its label (a node
+        # of the same component), which halves long label chains each round.
+        parent = prop.select(F.col("node").alias("_ln"), F.col("component").alias("_lc"))
+        jumped = (prop.join(parent, F.col("component") == F.col("_ln"), "left")
+                  .select("node", "_old",
+                          F.least("component", F.coalesce("_lc", "component")).alias("component")))
+        new = jumped.select("node", "component",
+                            (F.col("component") < F.col("_old")).alias("_changed")).checkpoint()
         if new.where(F.col("_changed")).limit(1).count() == 0:
             return new.select("node", "component")
         labels = new.select("node", "component")
