@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import language_id, mixing, tokens
+from touchline.llm import language_id, mixing, passages, tokens
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,11 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that stand earlier:
+    doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
+    cut = passages.repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -24,11 +24,12 @@ from pyspark.sql import types as T
 UNDETERMINED = "und"
 START = "▁"           # marks the first piece of a word in the vocabulary
 WORD = re.compile(r"[^\W\d_]+")
-MAX_PIECE = 12             # longest piece looked up, word mark included
+MAX_PIECE = 7              # longest piece looked up, word mark included
 MAX_WORD = 24              # longer letter runs are scored in stretches of this length
 UNKNOWN_LETTER = 1e-7      # probability of a letter the vocabulary lacks, in every language
 SMOOTHING = 0.02           # added to every piece's expected count
-CACHED_WORDS = 200_000     # word scores a worker keeps before it starts anew
+CACHED_WORDS = 400_000     # word scores a worker keeps before it starts anew
+TOGETHER = 500             # texts whose new words are scored together
 
 
 def read_pieces(model_file: str | None = None) -> list[str]:
@@ -43,60 +44,65 @@ def read_pieces(model_file: str | None = None) -> list[str]:
             if len(p) <= MAX_PIECE and p == p.lower() and (p.lstrip(START).isalpha() or p == START)]
 
 
-def words_of(text: str) -> list[str]:
-    """Marked lower-case letter runs of a text, long ones in stretches."""
-    out = []
-    for w in WORD.findall(text.lower()):
-        if len(w) <= MAX_WORD:
-            out.append(START + w)
-        else:
-            out.extend(START * (k == 0) + w[k:k + MAX_WORD] for k in range(0, len(w), MAX_WORD))
-    return out
+def stretches(word: str) -> list[str]:
+    """A letter run with its start marked, in parts if it is long."""
+    if len(word) <= MAX_WORD:
+        return [START + word]
+    return [START * (k == 0) + word[k:k + MAX_WORD] for k in range(0, len(word), MAX_WORD)]
 
 
 class Lattices:
-    """Piece numbers of every substring of the given words, grouped by word
-    length.  Number 0 stands for "no such piece"; 1 for an unknown letter."""
+    """Piece numbers of every substring of the given words.  Number 0 stands
+    for "no such piece", 1 for an unknown letter.  Words are kept longest
+    first, so those that reach position e are a prefix of the array."""
 
     def __init__(self, words: list[str], piece_ids: dict[str, int]):
-        order: dict[int, list[int]] = {}
-        for i, w in enumerate(words):
-            order.setdefault(len(w), []).append(i)
-        self.groups = []
+        self.n = len(words)
+        self.order = np.array(sorted(range(self.n), key=lambda i: -len(words[i])), dtype=np.int64)
+        words = [words[i] for i in self.order]
+        self.lengths = np.array([len(w) for w in words], dtype=np.int64)
+        self.cuts = []     # (end, piece length, piece number of each word that long)
         get = piece_ids.get
-        for m, members in order.items():
-            ends = [(e, k) for e in range(1, m + 1) for k in range(1, min(e, MAX_PIECE) + 1)]
-            cuts = [(e - k, e, int(k == 1)) for e, k in ends]
-            flat = [get(w[a:b], one) for w in map(words.__getitem__, members) for a, b, one in cuts]
-            self.groups.append((m, np.array(members), ends,
-                                np.array(flat, dtype=np.int32).reshape(len(members), len(ends))))
-
-    def forward(self, m, ends, ids, probs) -> list[np.ndarray]:
+        for e in range(1, int(self.lengths.max(initial=0)) + 1):
+            words = words[:int(np.searchsorted(-self.lengths, -e, side="right"))]
+            for k in range(1, min(e, MAX_PIECE) + 1):
+                a, missing = e - k, int(k == 1)
+                self.cuts.append((e, k, np.array([get(w[a:e], missing) for w in words], dtype=np.int32)))
+
+    def forward(self, probs: np.ndarray) -> list[np.ndarray]:
         """alpha[e]: probability of the first e letters, per word (and language)."""
-        alpha = [np.ones((len(ids),) + probs.shape[1:])] + [0.0] * m
-        for c, (e, k) in enumerate(ends):
-            alpha[e] = alpha[e] + alpha[e - k] * probs[ids[:, c]]
+        alpha = [np.ones((self.n,) + probs.shape[1:])]
+        for e, k, ids in self.cuts:
+            step = alpha[e - k][:len(ids)] * probs[ids]
+            if k == 1:
+                alpha.append(step)
+            else:
+                alpha[e] += step
         return alpha
 
-    def log_probs(self, n_words: int, probs: np.ndarray) -> np.ndarray:
-        out = np.zeros((n_words, probs.shape[1]))
-        for m, members, ends, ids in self.groups:
-            out[members] = np.log(self.forward(m, ends, ids, probs)[m])
+    def whole(self, alpha: list[np.ndarray]) -> np.ndarray:
+        """The probability of each whole word, in kept order."""
+        out = np.empty_like(alpha[0])
+        for e in range(len(alpha)):
+            at = slice(*np.searchsorted(-self.lengths, [-e, -e + 1]))
+            out[at] = alpha[e][at]
+        return out
+
+    def log_probs(self, probs: np.ndarray) -> np.ndarray:
+        out = np.zeros((self.n, probs.shape[1]))
+        out[self.order] = np.log(self.whole(self.forward(probs)))
         return out
 
     def expected_counts(self, freq: np.ndarray, probs: np.ndarray) -> np.ndarray:
         """Expected uses of each piece over all segmentations of all words."""
-        total = np.zeros(len(probs))
-        for m, members, ends, ids in self.groups:
-            alpha = self.forward(m, ends, ids, probs)
-            beta = [0.0] * m + [np.ones(len(ids))]
-            for c in range(len(ends) - 1, -1, -1):
-                e, k = ends[c]
-                beta[e - k] = beta[e - k] + beta[e] * probs[ids[:, c]]
-            weight = freq[members] / alpha[m]
-            for c, (e, k) in enumerate(ends):
-                use = weight * alpha[e - k] * probs[ids[:, c]] * beta[e]
-                total += np.bincount(ids[:, c], use, len(probs))
+        alpha, total = self.forward(probs), np.zeros(len(probs))
+        beta = [(self.lengths == e).astype(float) for e in range(len(alpha))]
+        weight = freq[self.order] / self.whole(alpha)
+        for e, k, ids in reversed(self.cuts):
+            m = len(ids)
+            on = beta[e][:m] * probs[ids]
+            total += np.bincount(ids, weight[:m] * alpha[e - k][:m] * on, len(probs))
+            beta[e - k][:m] += on
         return total
 
 
@@ -144,7 +150,7 @@ def fit_language_model(docs: DataFrame, pieces: list[str],
     def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         words: Counter = Counter()
         for text in pdf["text"]:
-            words.update(words_of(text))
+            words.update(p for w in WORD.findall(text.lower()) for p in stretches(w))
         if not words:
             return pd.DataFrame({"lang": [], "probs": []})
         return pd.DataFrame({"lang": [key[0]], "probs": [fit_pieces(words, numbers).tobytes()]})
@@ -165,30 +171,30 @@ class Scorer:
         self.seen: dict[str, int] = {}
         self.table = np.zeros((0, len(model.languages)))
 
-    def score(self, text: str | None) -> tuple[str, float]:
-        words = words_of(text) if text else []
-        if not self.model.languages or not any(w.lstrip(START).isalpha() for w in words):
-            return UNDETERMINED, 0.0
-        new = list({w for w in words if w not in self.seen})
+    def score(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """(language, posterior) of each text; new words are learned together."""
+        words = [WORD.findall(t.lower()) if t else [] for t in texts]
+        if len(self.seen) > CACHED_WORDS:
+            self.seen, self.table = {}, self.table[:0]
+        new = list(set().union(*words).difference(self.seen))
         if new:
-            if len(self.seen) > CACHED_WORDS:
-                self.seen, self.table, new = {}, self.table[:0], list(set(words))
             self.learn(new)
+        return [self.best(w) for w in words]
+
+    def best(self, words: list[str]) -> tuple[str, float]:
+        if not self.model.languages or not any(map(str.isalpha, words)):
+            return UNDETERMINED, 0.0
         at = np.fromiter(map(self.seen.__getitem__, words), dtype=np.int64, count=len(words))
         total = self.table[at].sum(axis=0)
         best = int(total.argmax())
         return self.model.languages[best], float(1.0 / np.exp(total - total[best]).sum())
 
     def learn(self, new: list[str]) -> None:
-        logs = Lattices(new, self.numbers).log_probs(len(new), self.model.probs)
-        need = len(self.seen) + len(new)
-        if need > len(self.table):
-            grown = np.zeros((max(need, 2 * len(self.table), 4096), self.table.shape[1]))
-            grown[:len(self.table)] = self.table
-            self.table = grown
-        self.table[len(self.seen):need] = logs
-        for w in new:
-            self.seen[w] = len(self.seen)
+        parts = [stretches(w) for w in new]
+        logs = Lattices([p for ps in parts for p in ps], self.numbers).log_probs(self.model.probs)
+        starts = np.cumsum([0] + [len(ps) for ps in parts[:-1]])
+        self.table = np.concatenate([self.table, np.add.reduceat(logs, starts, axis=0)])
+        self.seen.update(zip(new, range(len(self.seen), len(self.seen) + len(new))))
 
 
 _RESULT = T.StructType([T.StructField("lang_pred", T.StringType()),
@@ -208,7 +214,9 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(shared.value)
         for texts in batches:
-            yield pd.DataFrame([scorer.score(t) for t in texts], columns=["lang_pred", "score"])
+            found = [r for k in range(0, len(texts), TOGETHER)
+                     for r in scorer.score(texts.iloc[k:k + TOGETHER].tolist())]
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     found = docs.withColumn("_found", predict("text"))
     return (found.withColumn("lang_pred", F.col("_found.lang_pred"))
