@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import language_id, mixing, passages, tokens
+from touchline.llm import language_id, mixing, passages, shingle_join, tokens
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,9 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = passages.repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most five-word shingles:
+    doc_id, n_shingles, component_id."""
+    return shingle_join.similar_documents(_documents(spark, data_dir).select("doc_id", "text"))
