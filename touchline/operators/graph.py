@@ -1,9 +1,8 @@
 """Graph algorithms over teams: connected components and PageRank.
 
-Both run as Spark jobs over edge tables.  Components use iterated
-minimum-label propagation (each round a join and a min aggregate), with the
-labels checkpointed to the shared checkpoint folder every round so lineage
-stays short and a lost executor costs one round.  PageRank is solved exactly
+Both run as Spark jobs over edge tables.  Components link neighbours to ever
+smaller nodes, with the edges checkpointed to the shared folder every round so
+lineage stays short and a lost executor costs one round.  PageRank is solved exactly
 per component (see ``pagerank``).
 """
 
@@ -16,45 +15,50 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its
     component.  ``edges`` has columns src and dst of one comparable type.
     Returns node, component.
 
-    Each round moves every label one hop and then lets every node take its
-    label's label (pointer jumping), so long chains collapse in about
-    logarithmically many rounds; the loop stops when a round changes
-    nothing.  The driver only reads one count per round."""
-    # The distinct edge list is materialised once; every round reads it
-    # instead of recomputing it from the source rows.
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct()).checkpoint()
-    nodes = both.select(F.col("src").alias("node")).distinct()
-    both = both.where(F.col("src") != F.col("dst"))
-    # Start from the smallest neighbour (or self).
-    labels = (both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
-              .join(nodes, "node", "right")
-              .select("node", F.least(F.coalesce("label", "node"), F.col("node")).alias("component")))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        moved = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                 .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("cand")))
-        prop = labels.join(moved, "node", "left").select(
-            "node", F.col("component").alias("_old"),
-            F.least("component", F.coalesce("cand", "component")).alias("component"))
-        # Pointer jumping: a node also takes the label of its label (a node
-        # of the same component), which halves long label chains each round.
-        parent = prop.select(F.col("node").alias("_ln"), F.col("component").alias("_lc"))
-        jumped = (prop.join(parent, F.col("component") == F.col("_ln"), "left")
-                  .select("node", "_old",
-                          F.least("component", F.coalesce("_lc", "component")).alias("component")))
-        new = jumped.select("node", "component",
-                            (F.col("component") < F.col("_old")).alias("_changed")).checkpoint()
-        if new.where(F.col("_changed")).limit(1).count() == 0:
-            return new.select("node", "component")
-        labels = new.select("node", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    Alternates two steps until the edges stay the same: every node's larger
+    neighbours are linked to its smallest neighbour, then every node's smaller
+    ones are.  Each keeps the components; what remains is a star around the
+    smallest node of each.  Long chains take about logarithmically many
+    rounds.  The driver reads one row per round."""
+    given = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    given = given.checkpoint()
+    e = _downward(given).checkpoint()
+    before = None
+    while True:
+        state = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        e = _small_star(_large_star(e)).checkpoint()
+    nodes = given.select(F.col("src").alias("node")).union(given.select("dst")).distinct()
+    return (nodes.join(e.withColumnRenamed("src", "node"), "node", "left")
+            .select("node", F.coalesce("dst", "node").alias("component")))
+
+
+def _downward(e: DataFrame) -> DataFrame:
+    """Distinct edges from the larger to the smaller node, without loops."""
+    return (e.where(F.col("src") != F.col("dst"))
+            .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its smallest neighbour or itself."""
+    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    return _downward(both.where(F.col("dst") > F.col("src")).join(low, "src")
+                     .select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    low = e.groupBy("src").agg(F.min("dst").alias("low"))
+    return _downward(e.join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+                     .unionByName(low.select("src", F.col("low").alias("dst"))))
 
 
 def team_components(m: DataFrame) -> DataFrame:
