@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import language_id, mixing, passages, shingle_join, tokens
+from touchline.llm import language_id, mixing, passages, secret_scan, shingle_join, tokens
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,12 @@ def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most five-word shingles:
     doc_id, n_shingles, component_id."""
     return shingle_join.similar_documents(_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every possible credential in the documents and the verdict on it:
+    doc_id, nth, value_sha256, score, is_secret."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", "source")
+    found = secret_scan.scan(docs, secret_scan.fit_on_documents(docs))
+    return found.select("doc_id", F.explode("secrets").alias("s")).select(
+        "doc_id", "s.nth", F.sha2(F.col("s.value").cast("binary"), 256).alias("value_sha256"), "s.score", "s.is_secret")
