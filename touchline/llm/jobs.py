@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import language_id, mixing, passages, secret_scan, shingle_join, tokens
+from touchline.llm import (language_id, mixing, pages, passages, quality, secret_scan, shingle_join,
+                           tokens)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +67,15 @@ def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secret_scan.scan(docs, secret_scan.fit_on_documents(docs))
     return found.select("doc_id", F.explode("secrets").alias("s")).select(
         "doc_id", "s.nth", F.sha2(F.col("s.value").cast("binary"), 256).alias("value_sha256"), "s.score", "s.is_secret")
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page: page_id, url, text, n_chars."""
+    found = pages.main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like the trusted ones of their language:
+    doc_id, lang, perplexity, threshold, kept."""
+    return quality.judge_quality(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
