@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import (language_id, mixing, pages, passages, quality, secret_scan, shingle_join,
-                           tokens)
+from touchline.llm import (language_id, mixing, near_vectors, pages, passages, quality, secret_scan,
+                           shingle_join, tokens, top_k)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +79,18 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents read like the trusted ones of their language:
     doc_id, lang, perplexity, threshold, kept."""
     return quality.judge_quality(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def find_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings that point almost the same way:
+    vec_id, n_links, component_id, kept."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return near_vectors.near_duplicates(rows.select("vec_id", F.col("embedding").alias("vector")))
+
+
+def search_top_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, by inner product of components in 1/256 steps,
+    of every fiftieth embedding: query_id, rank, vec_id, score."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(top_k.usable("embedding")).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return top_k.top_k(rows, rows.where("vec_id % 50 = 0"))
