@@ -9,6 +9,8 @@ compared with the vectors living there.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -41,19 +43,18 @@ def codebook(points: np.ndarray, size: int, rounds: int = 8) -> np.ndarray:
     return codes
 
 
-def visits(left: np.ndarray, right: np.ndarray, most: int) -> list[int]:
+def visits(left: np.ndarray, right: np.ndarray) -> Iterator[int]:
     """Cells by rising sum of the distances to their two codes: the
     multi-sequence walk over both sorted lists."""
     a, b = left.argsort(kind="stable"), right.argsort(kind="stable")
-    heap, seen, out = [(left[a[0]] + right[b[0]], 0, 0)], {(0, 0)}, []
-    while heap and len(out) < most:
+    heap, seen = [(left[a[0]] + right[b[0]], 0, 0)], {(0, 0)}
+    while heap:
         _, i, j = heapq.heappop(heap)
-        out.append(int(a[i]) * len(b) + int(b[j]))
+        yield int(a[i]) * len(b) + int(b[j])
         for step in ((i + 1, j), (i, j + 1)):
             if step[0] < len(a) and step[1] < len(b) and step not in seen:
                 seen.add(step)
                 heapq.heappush(heap, (left[a[step[0]]] + right[b[step[1]]], *step))
-    return out
 
 
 class MultiIndex:
@@ -71,14 +72,18 @@ class MultiIndex:
         turn -= (turn * points).sum(1)[:, None] * points
         turn /= np.maximum(np.linalg.norm(turn, axis=1), 1e-12)[:, None]
         cosine = rng.uniform(least, 1, len(points))[:, None]
-        cells = len(self.codes[0]) * len(self.codes[1])
-        there, back = self.walk(points, cells), self.walk(cosine * points + np.sqrt(1 - cosine ** 2) * turn, cells)
-        place = [min(a.index(b[0]), b.index(a[0])) for a, b in zip(there, back)]
+        turned = cosine * points + np.sqrt(1 - cosine ** 2) * turn
+        home = [next(w) for w in self.walks(turned)]
+        place = [next(i for i, cell in enumerate(w) if cell == h) for w, h in zip(self.walks(points), home)]
         self.most = int(np.quantile(place, recall, method="higher")) + 1
 
-    def walk(self, points: np.ndarray, most: int | None = None) -> list[list[int]]:
+    def walks(self, points: np.ndarray) -> Iterator[Iterator[int]]:
         left, right = nearest(points[:, :self.half], self.codes[0]), nearest(points[:, self.half:], self.codes[1])
-        return [visits(a, b, most or self.most) for a, b in zip(left, right)]
+        return map(visits, left, right)
+
+    def cells(self, points: np.ndarray) -> list[list[int]]:
+        """The cells each point visits, its home first."""
+        return [list(islice(w, self.most)) for w in self.walks(points)]
 
 
 def near_duplicates(rows: DataFrame, least: float = 0.9, recall: float = 0.98) -> DataFrame:
@@ -108,7 +113,7 @@ def near_duplicates(rows: DataFrame, least: float = 0.9, recall: float = 0.98) -
 
     def place(batches):
         for pdf in batches:
-            walks = index.value.walk(np.stack(pdf["v"].to_numpy())) if len(pdf) else []
+            walks = index.value.cells(np.stack(pdf["v"].to_numpy())) if len(pdf) else []
             yield pdf.assign(cells=walks)
 
     placed = (classes.select("rep", "n", "v").mapInPandas(place, "rep long, n long, v array<double>, cells array<long>")
