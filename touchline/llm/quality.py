@@ -107,12 +107,14 @@ def with_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return docs.withColumn("perplexity", F.nanvl(perplexity("text"), F.lit(None).cast("double")))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99,
+                  slack: float = 1.5) -> DataFrame:
     """Per document: doc_id, lang, perplexity, threshold, kept.
 
     ``labels`` (doc_id, quality) names the trusted documents with quality 1.
-    The threshold is the given quantile of perplexity among a language's
-    trusted documents; of all trusted ones where it has none.  Documents too
+    The threshold is ``slack`` times the given quantile of perplexity among a
+    language's trusted documents, since the model knows these and new texts
+    look a little worse; of all trusted ones where a language has none.  Documents too
     short to score are not kept.  Without trusted documents there is no
     threshold and every scored document is kept.
     """
@@ -120,7 +122,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99) ->
     scored = with_perplexity(docs.select("doc_id", "lang", "text"), docs.join(trusted, "doc_id", "left_semi"))
     scored = scored.drop("text").checkpoint()
     good = scored.join(trusted, "doc_id", "left_semi")
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("own")
+    limit = (F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * slack).alias("own")
     by_lang = good.groupBy(F.col("lang").alias("_lang")).agg(limit)
     overall = good.agg(limit).first()[0]
     return (scored.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left")
