@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.llm.batches import short_batches
+
 UNDETERMINED = "und"
 START = "▁"           # marks the first piece of a word in the vocabulary
 WORD = re.compile(r"[^\W\d_]+")
@@ -28,7 +30,7 @@ MAX_PIECE = 7              # longest piece looked up, word mark included
 MAX_WORD = 24              # longer letter runs are scored in stretches of this length
 UNKNOWN_LETTER = 1e-7      # probability of a letter the vocabulary lacks, in every language
 SMOOTHING = 0.02           # added to every piece's expected count
-CACHED_WORDS = 400_000     # word scores a worker keeps before it starts anew
+CACHED_WORDS = 200_000     # word scores a worker keeps before it starts anew
 TOGETHER = 500             # texts whose new words are scored together
 
 
@@ -208,6 +210,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score 0; so does every text under a model without languages.  Columns of
     these names are replaced; all others pass through.
     """
+    short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(_RESULT)
@@ -218,6 +221,8 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                      for r in scorer.score(texts.iloc[k:k + TOGETHER].tolist())]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    found = docs.withColumn("_found", predict("text"))
+    # Not deterministic to the optimizer, so that a filter on the result does
+    # not score every text again.
+    found = docs.withColumn("_found", predict.asNondeterministic()("text"))
     return (found.withColumn("lang_pred", F.col("_found.lang_pred"))
             .withColumn("score", F.col("_found.score")).drop("_found"))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.llm.batches import short_batches
+
 ORDER = 4
 CLASSES = 48
 BLOCK = 1_000_000      # bytes of one text coded at a time
@@ -91,6 +93,7 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 def with_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Add perplexity, per character, under a model of the trusted texts.
     Null for null texts and those of fewer than ORDER bytes."""
+    short_batches(docs.sparkSession)
     grams = gram_counts(trusted).toPandas()
     counts = np.zeros(CLASSES ** ORDER, dtype=np.int64)
     counts[grams["gram"].to_numpy(dtype=np.int64)] = grams["n"].to_numpy(dtype=np.int64)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.functions.joins import join_small
+from touchline.llm.batches import short_batches
 from touchline.operators.graph import connected_components
 
 WORDS = 5
@@ -176,7 +178,7 @@ def links_among(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame
             yield pd.DataFrame({"doc_id": pdf["doc_id"],
                                 "tokens": [shingler.shingles(t).tobytes() for t in pdf["text"]]})
 
-    whole = (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    whole = (join_small(docs.select("doc_id", "text"), wanted, "doc_id", "left_semi")
              .mapInPandas(build, "doc_id long, tokens binary").checkpoint())
     both = (near.join(whole.select(F.col("doc_id").alias("a"), F.col("tokens").alias("t_a")), "a")
             .join(whole.select(F.col("doc_id").alias("b"), F.col("tokens").alias("t_b")), "b")
@@ -193,13 +195,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     and no links.  Rows with one doc_id are one document; rows without doc_id
     link with nothing and have no component.
     """
+    short_batches(docs.sparkSession)
     all_sets = sketches(docs).checkpoint()
     sets = all_sets.where("n > 0 and doc_id is not null")
     # Equal sets are compared once, under their smallest doc_id.
-    classes = sets.groupBy("n", "f1", "f2").agg(F.min("doc_id").alias("rep")).checkpoint()
-    reps = sets.join(classes.select(F.col("rep").alias("doc_id"), "n", "f1", "f2"),
-                     ["doc_id", "n", "f1", "f2"], "left_semi")
-    postings = reps.select("doc_id", F.explode("first").alias("token"))
+    classes = (sets.groupBy("n", "f1", "f2").agg(F.min("doc_id").alias("rep"), F.max("doc_id").alias("_last"))
+               .where("rep < _last").drop("_last")).checkpoint()
+    same = (join_small(sets.select("doc_id", "n", "f1", "f2"), classes, ["n", "f1", "f2"])
+            .where("doc_id <> rep").select("doc_id", "n", "f1", "f2", "rep").distinct()).checkpoint()
+    reps = join_small(sets, same.drop("rep"), ["doc_id", "n", "f1", "f2"], "left_anti")
+    # Dealt by shingle once, for finding the smallest document and for meeting it.
+    postings = reps.select("doc_id", F.explode("first").alias("token")).repartition("token")
     lead = (postings.groupBy("token").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("_z"))
             .where(F.col("a") < F.col("_z")).select("token", "a"))
     common = postings.join(lead, "token").select("token", "a", F.col("doc_id").alias("b")).checkpoint()
@@ -235,8 +241,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     more = links_among(pairs, reps, docs)
 
     links = found.unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    same = sets.join(classes, ["n", "f1", "f2"]).where("doc_id <> rep").select(
-        F.col("rep").alias("src"), F.col("doc_id").alias("dst")).distinct()
-    parts = connected_components(links.unionByName(same)).withColumnRenamed("node", "doc_id")
+    copies = same.select(F.col("rep").alias("src"), F.col("doc_id").alias("dst"))
+    parts = connected_components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
     return (all_sets.select("doc_id", F.col("n").alias("n_shingles")).join(parts, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

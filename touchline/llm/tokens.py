@@ -18,9 +18,11 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.batches import short_batches
+
 # The byte-level split pattern: contractions, letters, numbers, other marks, white space.
 PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PRETOKENS = 250_000
+CACHED_PRETOKENS = 150_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -136,6 +138,7 @@ class BytePairColumns:
     fixed size, is sent to each executor once."""
 
     def __init__(self, spark: SparkSession, tokenizer_file: str | None = None):
+        short_batches(spark)
         path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
         with open(path, encoding="utf-8") as f:
             definition = spark.sparkContext.broadcast(f.read())
@@ -152,7 +155,7 @@ class BytePairColumns:
             for ids in batches:
                 yield pd.Series([codec.decode(i or b"") for i in ids], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        self._encode, self._decode = encode.asNondeterministic(), decode
 
     def encode(self, text: Column | str) -> Column:
         """Packed token ids (little-endian unsigned 32-bit) of a text column;
