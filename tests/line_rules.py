@@ -12,16 +12,15 @@ COLUMNS = ["match_id", "round", "match_date", "kickoff", "home_team", "visitor_t
 
 
 def split(line: str) -> list[str]:
-    fields, cur, quoted = [], [], False
-    for ch in line:
-        if ch == '"':
-            quoted = not quoted
-        if ch == "," and not quoted:
-            fields.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-    fields.append("".join(cur))
+    fields, at = [], 0
+    while True:
+        m = re.compile(r'"(?:[^"]|"")*"(?=,|$)').match(line, at)
+        end = m.end() if m else line.find(",", at)
+        end = len(line) if end < 0 else end
+        fields.append(line[at:end])
+        if end >= len(line):
+            break
+        at = end + 1
     out = []
     for f in fields:
         if len(f) >= 2 and f[0] == '"' and f[-1] == '"':

@@ -49,6 +49,6 @@ def test_one_scan_reads_lines_once(spark, sf0001):
 
 def test_line_parser_splits_each_line_once(spark, sf0001):
     plan = _plan(load_match_lines(match_lines(spark, sf0001)))
-    # One split call per branch of the quote test, evaluated once per line.
-    assert plan.count("split(") == 2
+    # Each branch of the quote test cuts a line once.
+    assert plan.count("split(") == 1 and plan.count("regexp_extract_all(") == 1
     assert "PythonUDF" not in plan

@@ -102,6 +102,8 @@ def _solve_component(pdf: pd.DataFrame) -> pd.DataFrame:
         x = nxt
         if done:
             break
+    else:
+        raise ArithmeticError(f"scores did not settle in {PR_MAX_ITER} steps")
     return pd.DataFrame({"team": nodes, "x": x})
 
 

@@ -75,20 +75,3 @@ def team_appearances(m: DataFrame) -> DataFrame:
         "team", "opponent", "coach", "state", "goals_for", "goals_against",
         result_letter("goals_for", "goals_against").alias("result"),
     )
-
-
-TEAM_APPEARANCES_SQL = """
-WITH m AS (SELECT DISTINCT * FROM match_results)
-SELECT match_id, 'home' AS side, CAST(year(match_date) AS INT) AS season, match_date,
-       home_team AS team, visitor_team AS opponent, home_coach AS coach, home_state AS state,
-       home_score AS goals_for, visitor_score AS goals_against,
-       CASE WHEN home_score > visitor_score THEN 'W' WHEN home_score < visitor_score THEN 'L'
-            WHEN home_score = visitor_score THEN 'D' END AS result
-FROM m
-UNION ALL
-SELECT match_id, 'away', CAST(year(match_date) AS INT), match_date,
-       visitor_team, home_team, visitor_coach, visitor_state, visitor_score, home_score,
-       CASE WHEN visitor_score > home_score THEN 'W' WHEN visitor_score < home_score THEN 'L'
-            WHEN visitor_score = home_score THEN 'D' END
-FROM m
-"""

@@ -128,7 +128,7 @@ _GOAL_SCHEMA = T.StructType([
     T.StructField("base_rate", T.DoubleType())])
 
 
-FIT_MAX_ITER = 1000
+FIT_MAX_ITER = 100_000
 FIT_TOL = 1e-12
 
 
@@ -166,6 +166,8 @@ def _fit_poisson_group(pdf: pd.DataFrame) -> pd.DataFrame:
         cur = np.concatenate([att, conc, [home]])
         if np.max(np.abs(cur - prev) / np.maximum(np.abs(prev), 1e-12)) < FIT_TOL:
             break
+    else:
+        raise ArithmeticError(f"goal rates did not settle in {FIT_MAX_ITER} steps")
     games = np.bincount(h_i, n_games, k) + np.bincount(a_i, n_games, k)
     base = float(np.sum(n_games * (home * att[h_i] * conc[a_i] + att[a_i] * conc[h_i])) / (2 * n_games.sum()))
     with np.errstate(divide="ignore"):

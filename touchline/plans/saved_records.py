@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import report_lines as RL
 from touchline.operators import standings
+from touchline.session import new_run_dir
 from touchline.sources.records import load_season_records as _load_season
 from touchline.sources.records import load_team_records as _load_team
 from touchline.sources.tables import record_lines
@@ -50,8 +51,11 @@ LOAD_SEASON_RECORDS_SQL = SEASON_RECORDS_SQL
 
 
 def team_stats_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Goals, games, win balance and win rate of each saved team record."""
-    return standings.team_stats(load_team_records(spark, data_dir))
+    """Goals, games, win balance and win rate of each saved team record, also
+    written as report lines."""
+    stats = standings.team_stats(load_team_records(spark, data_dir)).checkpoint()
+    write_team_stats_report(stats, new_run_dir(spark, "team_stats_report"))
+    return stats
 
 
 TEAM_STATS_FROM_RECORDS_SQL = f"""SELECT path, line_no, team, goals, games,
@@ -60,9 +64,12 @@ FROM ({TEAM_RECORDS_SQL})"""
 
 
 def standings_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points of every saved season record (3 a win, 1 a draw)."""
-    return standings.season_standings(load_season_records(spark, data_dir)).select(
-        "path", "line_no", "season", "team", "games", "wins", "losses", "draws", "points")
+    """Points of every saved season record (3 a win, 1 a draw), also written as
+    report lines."""
+    table = standings.season_standings(load_season_records(spark, data_dir)).select(
+        "path", "line_no", "season", "team", "games", "wins", "losses", "draws", "points").checkpoint()
+    write_standings_report(table, new_run_dir(spark, "standings_report"))
+    return table
 
 
 STANDINGS_FROM_RECORDS_SQL = f"""SELECT path, line_no, season, team, games, wins, losses, draws,

@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 
 from touchline.schema import MATCH_COLUMNS
 
-# Commas followed by an even number of double quotes up to the end of the
-# line lie outside quoted fields.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field of a line that starts with a comma: enclosed in double quotes, which
+# may hold commas, or anything up to the next comma.
+FIELD = ',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 DIGITS = "^[0-9]+$"
 DATE_TEXT = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 DATE_FORMAT = "d/M/yyyy"
@@ -52,7 +52,7 @@ def split_fields(line: Column) -> Column:
     Lines without a double quote (nearly all) take the plain one-character
     split; only lines holding a quote pay for the quote-aware pattern."""
     return F.when(F.instr(line, '"') == 0, F.split(line, F.lit(","), -1)) \
-        .otherwise(F.split(line, FIELD_SPLIT, -1))
+        .otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1)))
 
 
 def _field(parts: Column, n: Column, i: int) -> Column:

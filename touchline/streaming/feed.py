@@ -165,7 +165,9 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str,
     """The change feed as a stream of Parquet files under ``folder`` whose
     names match ``file_glob``; the schema is taken from the files present."""
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    # Feed files are taken whatever their age.
+    reader = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
