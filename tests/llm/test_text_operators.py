@@ -159,3 +159,13 @@ def test_quality_separates_labelled_documents(spark, data_root):
     assert np.mean(good) > 0.9 and np.mean(bad) < 0.2
     p = np.exp(quality.kneser_ney(np.random.default_rng(0).integers(0, 3, quality.CLASSES ** quality.ORDER)).astype(float))
     assert np.allclose(p.reshape(-1, quality.CLASSES).sum(axis=1), 1, atol=1e-5)
+
+
+def test_named_rows_are_those_of_the_plain_join(spark):
+    docs = spark.range(-500, 3000).selectExpr("id as doc_id", "'t' as text").unionByName(
+        spark.createDataFrame([(None, "t"), (6, "again")], "doc_id long, text string"))
+    ids = spark.range(-600, 4000, 3).selectExpr("id as doc_id").union(spark.createDataFrame([(None,)], "doc_id long"))
+    got = quality.rows_named(docs, ids)
+    assert got.exceptAll(docs.join(ids, "doc_id", "left_semi")).isEmpty()
+    assert got.count() == docs.join(ids, "doc_id", "left_semi").count() > 1000
+    assert quality.rows_named(docs, ids.limit(0)).isEmpty()

@@ -22,6 +22,7 @@ from touchline.llm.batches import short_batches
 ORDER = 4
 CLASSES = 48
 BLOCK = 1_000_000      # bytes of one text coded at a time
+MARKS = 1 << 26        # bits that trusted ids are hashed to: 8 MB in all
 
 
 def byte_classes() -> np.ndarray:
@@ -110,6 +111,21 @@ def with_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return docs.withColumn("perplexity", F.nanvl(perplexity("text"), F.lit(None).cast("double")))
 
 
+def rows_named(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, however many those are.
+
+    Ids leave marks in a bitmap of fixed size, which every executor gets; only
+    rows that meet a mark are shuffled to the join that decides."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)) + 1
+    at = F.bitmap_bit_position(bit)
+    marks = (ids.select(F.bitmap_bucket_number(bit).alias("_bucket"), at.alias("_at")).repartition("_bucket")
+             .groupBy("_bucket").agg(F.bitmap_construct_agg("_at").alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (F.bitmap_bucket_number(bit) == F.col("_bucket")) & (F.getbit(byte, (at % 8).cast("int")) == 1)
+    maybe = docs.join(F.broadcast(marks), marked, "left_semi")
+    return maybe.join(ids.hint("merge"), "doc_id", "left_semi")
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99,
                   slack: float = 1.5) -> DataFrame:
     """Per document: doc_id, lang, perplexity, threshold, kept.
@@ -122,7 +138,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99,
     threshold and every scored document is kept.
     """
     trusted = labels.where("quality = 1").select("doc_id").distinct()
-    scored = with_perplexity(docs.select("doc_id", "lang", "text"), docs.join(trusted, "doc_id", "left_semi"))
+    scored = with_perplexity(docs.select("doc_id", "lang", "text"), rows_named(docs.select("doc_id", "text"), trusted))
     scored = scored.drop("text").checkpoint()
     good = scored.join(trusted, "doc_id", "left_semi")
     limit = (F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * slack).alias("own")
