@@ -3,14 +3,15 @@
 A pretoken's adjacent pairs are the leaves of a segment tree that holds each
 pair's merge rank.  The root names the leftmost pair of lowest rank; applying
 that merge changes at most three leaves, each updated in logarithmic time, so
-a pretoken of n bytes takes O(n log n) however long it is.
+a pretoken of n bytes takes O(n log n) however long it is.  The trees of short
+pretokens take their merges side by side, as columns of one array.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,9 @@ from touchline.llm.batches import short_batches
 # The byte-level split pattern: contractions, letters, numbers, other marks, white space.
 PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PRETOKENS = 150_000
+SIDE_BY_SIDE = (8, 16, 32)     # leaves of the trees that merge together
+TOGETHER = 1_000_000           # characters split at a time
+NO_MERGE = 1 << 62
 
 
 def byte_letters() -> dict[str, int]:
@@ -56,6 +60,12 @@ class BytePairCodec:
             a, b = pair if isinstance(pair, list) else pair.split(" ")
             self.rank.setdefault((vocab[a], vocab[b]), r)
             self.merged.append(vocab[a + b])
+        # The same as arrays; ``size`` is the token beside the first and last.
+        self.end = size
+        pairs = np.array([a * (size + 1) + b for a, b in self.rank], dtype=np.int64)
+        order = np.argsort(pairs)
+        self.pairs = pairs[order]
+        self.pair_ranks = np.fromiter(self.rank.values(), dtype=np.int64)[order]
         self.split = regex.compile(PRETOKEN).findall
         self.specials = (regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")").split
                          if self.added else lambda text: [text])
@@ -109,22 +119,82 @@ class BytePairCodec:
                 put(h, none if r is None else r * n + h)
         return [i for i in ids if i >= 0]
 
+    def leaf(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Leaves of adjacent tokens: ordered by rank, then position."""
+        pair = left * (self.end + 1) + right
+        i = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[i] == pair, self.pair_ranks[i] * SIDE_BY_SIDE[-1] + at, NO_MERGE)
+
+    def merge_together(self, pieces: list[bytes], leaves: int) -> Iterator[bytes]:
+        """Packed token ids of pretokens of fewer than ``leaves`` bytes each.
+
+        Column j holds the tree of pretoken j.  Its tokens stand at positions
+        1 to n; leaf i is the pair of the token at i and the one after it."""
+        n = np.fromiter(map(len, pieces), dtype=np.int64)
+        place = np.arange(leaves + 1)[:, None]
+        ids = np.full((len(pieces), leaves + 1), self.end)
+        ids[((place >= 1) & (place <= n)).T] = np.array(self.byte_ids)[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
+        ids = np.ascontiguousarray(ids.T)
+        after, before = (np.repeat(place + step, len(pieces), axis=1) for step in (1, -1))
+        tree = np.full((2 * leaves, len(pieces)), NO_MERGE)
+        tree[leaves:] = self.leaf(ids[:-1], ids[1:], place[:-1])
+        for node in range(leaves - 1, 0, -1):
+            np.minimum(tree[2 * node], tree[2 * node + 1], out=tree[node])
+        merged = np.array(self.merged, dtype=np.int64)
+        j = np.flatnonzero(tree[1] < NO_MERGE)
+        while len(j):
+            rank, at = np.divmod(tree[1, j], SIDE_BY_SIDE[-1])
+            gone, prior, new = after[at, j], before[at, j], merged[rank]
+            following = after[gone, j]
+            after[at, j], before[following, j] = following, at
+            ids[at, j], ids[gone, j] = new, self.end
+            nodes = np.stack([gone, at, prior]) + leaves
+            tree[nodes, j] = np.stack([np.full(len(j), NO_MERGE), self.leaf(new, ids[following, j], at),
+                                       self.leaf(ids[prior, j], new, prior)])
+            for _ in range(leaves.bit_length() - 1):
+                nodes >>= 1
+                tree[nodes, j] = np.minimum(tree[2 * nodes, j], tree[2 * nodes + 1, j])
+            j = j[tree[1, j] < NO_MERGE]
+        left = ids.T != self.end
+        packed, ends = ids.T[left].astype("<u4").tobytes(), (4 * np.cumsum(left.sum(axis=1))).tolist()
+        return (packed[a:b] for a, b in zip([0, *ends], ends))
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode pretokens that are not known yet."""
+        raw = {p: p.encode() for p in pieces}
+        least = 0
+        for leaves in SIDE_BY_SIDE:
+            some = [p for p, b in raw.items() if least <= len(b) < leaves]
+            if some:
+                self.packed.update(zip(some, self.merge_together([raw[p] for p in some], leaves)))
+            least = leaves
+        for p, b in raw.items():
+            if len(b) >= least:
+                self.packed[p] = np.array(self.merge(b), dtype="<u4").tobytes()
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers.  Added
+        tokens written out in a text become their own id."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append([[p] if p in self.added else self.split(p) for p in self.specials(text)])
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._pack(waiting)
+                waiting, size = [], 0
+        yield from self._pack(waiting)
+
+    def _pack(self, texts: list[list[list[str]]]) -> list[bytes]:
+        packed = self.packed
+        if len(packed) > CACHED_PRETOKENS:
+            packed.clear()
+        packed.update((t, np.array([i], dtype="<u4").tobytes()) for t, i in self.added.items())
+        self.learn({p for parts in texts for pieces in parts for p in pieces if p not in packed})
+        return [b"".join([packed[p] for pieces in parts for p in pieces]) for parts in texts]
+
     def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers.  Added
-        tokens written out in the text become their own id."""
-        out = []
-        for part in self.specials(text):
-            if part in self.added:
-                out.append(np.uint32(self.added[part]).astype("<u4").tobytes())
-                continue
-            pieces = self.split(part)
-            packed = self.packed
-            if len(packed) > CACHED_PRETOKENS:
-                packed.clear()
-            for piece in {p for p in pieces if p not in packed}:
-                packed[piece] = np.array(self.merge(piece.encode()), dtype="<u4").tobytes()
-            out.append(b"".join(map(packed.__getitem__, pieces)))
-        return b"".join(out)
+        """Ids of one text."""
+        return next(self.encode_all([text]))
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
@@ -147,7 +217,7 @@ class BytePairColumns:
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             codec = BytePairCodec(definition.value)
             for texts in batches:
-                yield pd.Series([codec.encode(t or "") for t in texts], dtype=object)
+                yield pd.Series(list(codec.encode_all(t or "" for t in texts)), dtype=object)
 
         @F.pandas_udf("string")
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
