@@ -20,26 +20,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component.  ``edges`` has columns src and dst of one comparable type.
     Returns node, component.
 
-    Alternates two steps until the edges stay the same: every node's larger
-    neighbours are linked to its smallest neighbour, then every node's smaller
-    ones are.  Each keeps the components; what remains is a star around the
-    smallest node of each.  Long chains take about logarithmically many
-    rounds.  The driver reads one row per round."""
+    Alternates two steps until each node but the smallest of its component has
+    one edge, which leads there: every node's larger neighbours are linked to
+    its smallest neighbour, then every node's smaller ones are.  Each keeps the
+    components.  Long chains take about logarithmically many rounds.  The
+    driver reads one row per round."""
     given = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     given = given.checkpoint()
     e = _downward(given).checkpoint()
-    before = None
-    while True:
-        state = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    while not _only_stars(e):
         e = _small_star(_large_star(e)).checkpoint()
     nodes = given.select(F.col("src").alias("node")).union(given.select("dst")).distinct()
     return (nodes.join(e.withColumnRenamed("src", "node"), "node", "left")
             .select("node", F.coalesce("dst", "node").alias("component")))
 
 
+def _only_stars(e: DataFrame) -> bool:
+    """Whether no node of these downward edges leads to two nodes, or leads on
+    from a node that another leads to."""
+    ends = e.select(F.col("src").alias("node"), F.lit(1).alias("out")).unionAll(
+        e.select("dst", F.lit(0)))
+    by_node = ends.groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+    return by_node.agg(F.coalesce(F.max("out") <= 1, F.lit(True))
+                       & ~F.coalesce(F.max((F.col("out") > 0) & (F.col("least") == 0)), F.lit(False))).first()[0]
+
+
 def _downward(e: DataFrame) -> DataFrame:
     """Distinct edges from the larger to the smaller node, without loops."""
     return (e.where(F.col("src") != F.col("dst"))
