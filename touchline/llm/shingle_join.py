@@ -5,8 +5,10 @@ and two similar sets must share one of their first quarter.  A first pass
 compares, for each such shingle, its smallest document with the others; the
 links found partition similar documents into groups.  For each group the
 matrix keeps the union of its members' shingles, as counts over hashed cells.
-Two groups that still share a shingle are opened, and their members compared,
-only if the unions overlap enough for any pair to qualify.
+Where two groups still share a shingle and their unions overlap enough, the
+documents of the smaller one query the larger.  A group that many documents
+query gets its exact union of shingles, and is opened only to documents with
+enough of their shingles in it.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ WORDS = 5
 PERCENT = 75                 # least similarity
 SAMPLE_SHARE = 16            # one document in so many is read to find frequent shingles
 MOST_FREQUENT = 100_000      # frequent shingles ordered last; bounds what is broadcast
+MANY_QUERIES = 16            # a group with more queries gets an exact union; opening it costs more than that
 _BASE = 0x9E3779B97F4A7C15
 _SKETCH = "doc_id long, n long, f1 long, f2 long, cells binary, first array<long>"
 
@@ -186,6 +189,36 @@ def links_among(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame
     return both.where(_enough(shared_tokens("t_a", "t_b"), "n_a", "n_b")).select("a", "b").distinct()
 
 
+def distinct_shingles(texts: DataFrame) -> DataFrame:
+    """The shingles of all texts of each key: key, token.  Rows of one key and
+    token are few, not always one."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler()
+        for pdf in batches:
+            for key, group in pdf.groupby("key")["text"]:
+                tokens = np.unique(np.concatenate([shingler.shingles(t) for t in group]))
+                yield pd.DataFrame({"key": key, "token": tokens.view(np.int64)})
+
+    return texts.select("key", "text").mapInPandas(run, "key long, token long")
+
+
+def worth_opening(queries: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The queries (x, n, g, least: a document, its set size, a group and its
+    smallest set size) that a member of the group may answer."""
+    busy = queries.groupBy("g").count().where(F.col("count") > MANY_QUERIES).select("g").checkpoint()
+    asked = join_small(queries, busy, "g").checkpoint()
+    texts = docs.select("doc_id", "text")
+    union = distinct_shingles(
+        join_small(texts, join_small(members.select("doc_id", "g"), busy, "g").checkpoint(), "doc_id")
+        .withColumnRenamed("g", "key")).distinct().withColumnRenamed("key", "g")
+    own = distinct_shingles(join_small(texts, asked.select(F.col("x").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                            .withColumnRenamed("doc_id", "key")).withColumnRenamed("key", "x")
+    held = (asked.join(own, "x").join(union, ["g", "token"])
+            .groupBy("x", "n", "g", "least").agg(F.count(F.lit(1)).alias("_held"))
+            .where(_enough(F.col("_held"), "n", "least")).drop("_held"))
+    return join_small(queries, busy, "g", "left_anti").select("x", "n", "g").unionByName(held.select("x", "n", "g"))
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -216,27 +249,36 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                .join(common.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi")
                .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .select("doc_id", "n", "cells", F.coalesce("component", "doc_id").alias("g"))).checkpoint()
-    single = members.groupBy("g").agg(F.count(F.lit(1)).alias("_n"), F.min("n").alias("least"),
+    single = members.groupBy("g").agg(F.count(F.lit(1)).alias("members"), F.min("n").alias("least"),
                                       F.max("n").alias("most"), F.first("cells").alias("cells"))
-    several = (members.select("g", "doc_id", "cells").join(single.where("_n > 1").select("g", "_n"), "g")
-               .withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("_n") / 1000)))
+    several = (members.select("g", "doc_id", "cells").join(single.where("members > 1").select("g", "members"), "g")
+               .withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / 1000)))
                .groupBy("g", "_part").agg(union_cells("cells").alias("cells"))
                .groupBy("g").agg(union_cells("cells").alias("_all")))
     matrix = (single.join(several, "g", "left")
-              .select("g", "least", "most", F.coalesce("_all", "cells").alias("cells"))).checkpoint()
+              .select("g", "members", "least", "most", F.coalesce("_all", "cells").alias("cells"))).checkpoint()
     uses = common.select("token", F.col("b").alias("doc_id")).join(members.select("doc_id", "g"), "doc_id") \
         .select("token", "g").distinct()
     met = (uses.withColumnRenamed("g", "a").join(uses.withColumnRenamed("g", "b"), "token")
            .where("a < b").select("a", "b").distinct())
 
-    def row(c: str) -> DataFrame:
-        return matrix.select(*[F.col(k).alias(c if k == "g" else f"{k}_{c}") for k in matrix.columns])
+    def row(c: str, *names: str) -> DataFrame:
+        return matrix.select(F.col("g").alias(c), *[F.col(k).alias(f"{k}_{c}") for k in names])
 
-    opened = (met.join(row("a"), "a").join(row("b"), "b")
+    sizes = ("least", "most", "members")
+    opened = (met.join(row("a", *sizes), "a").join(row("b", *sizes), "b")
               .where(f"100 * most_a >= {PERCENT} * least_b and 100 * most_b >= {PERCENT} * least_a")
-              .where(_enough(shared_bound("cells_a", "cells_b"), "least_a", "least_b")).select("a", "b"))
-    pairs = (opened.join(members.select(F.col("g").alias("a"), F.col("doc_id").alias("x")), "a")
-             .join(members.select(F.col("g").alias("b"), F.col("doc_id").alias("y")), "b")
+              .join(row("a", "cells"), "a").join(row("b", "cells"), "b")
+              .where(_enough(shared_bound("cells_a", "cells_b"), "least_a", "least_b")))
+    fewer = "members_a <= members_b"
+    queries = (opened.selectExpr(f"if({fewer}, a, b) AS q", f"if({fewer}, b, a) AS g",
+                                 f"if({fewer}, least_b, least_a) AS least", f"if({fewer}, most_b, most_a) AS most")
+               .join(members.select(F.col("g").alias("q"), F.col("doc_id").alias("x"), "n"), "q")
+               .where(f"100 * n >= {PERCENT} * least and 100 * most >= {PERCENT} * n")
+               .select("x", "n", "g", "least")).checkpoint()
+    pairs = (worth_opening(queries, members, docs)
+             .join(members.select("g", F.col("doc_id").alias("y"), F.col("n").alias("n_y")), "g")
+             .where(f"100 * n >= {PERCENT} * n_y and 100 * n_y >= {PERCENT} * n")
              .select(F.col("x").alias("a"), F.col("y").alias("b")))
     more = links_among(pairs, reps, docs)
 
