@@ -71,7 +71,9 @@ def components_by_hand(rows):
     return {i: (len(sets[i]), low[i]) for i in sets}
 
 
-def test_shingle_join_matches_brute_force(spark):
+@pytest.mark.parametrize("many", [0, 16])
+def test_shingle_join_matches_brute_force(spark, monkeypatch, many):
+    monkeypatch.setattr(shingle_join, "MANY_QUERIES", many)
     rnd = random.Random(1)
 
     def edited(n):
