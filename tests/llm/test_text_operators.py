@@ -142,6 +142,26 @@ def test_secrets_are_found_and_redacted(spark):
     assert secret_scan.fit_on_documents(docs.limit(0)).forest is None
 
 
+def test_rare_secrets_are_learned_and_clean_tables_stay(spark):
+    # Made-up phone numbers and credentials.
+    rows = [(i, f"call 030-5550-{i:06d} or see 2020-{i:04d}-{i:04d} today", "web") for i in range(600)]
+    clean = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = secret_scan.scan(clean, secret_scan.fit_on_documents(clean, most_rows=50)).collect()
+    assert all(r.redacted == r.text and len(r.secrets) == 2 for r in got)
+    rare = clean.union(spark.createDataFrame(
+        [(1000 + i, f'my token = "{i + 5:040x}" here', "web") for i in range(2)], clean.schema))
+    for most in (50, 20_000):
+        got = secret_scan.scan(rare, secret_scan.fit_on_documents(rare, most_rows=most)).collect()
+        assert all(r.redacted == ('my token = "[SECRET]" here' if r.doc_id >= 1000 else r.text) for r in got)
+
+
+def test_dictionary_counts_all_documents(spark):
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(250)]
+    docs = spark.createDataFrame([(i, words[i] if i < 250 else None, "web") for i in range(2_500)],
+                                 "doc_id long, text string, source string")
+    assert secret_scan.fit_on_documents(docs).dictionary == words
+
+
 def test_main_text_of_pages(spark):
     menu = "<div><div>Home page about us contact and more things here</div>"
     rows = [(1, None, None), (2, "http://a/1", ""), (3, "http://a/2", menu + "<p>Only one &amp; first text.</p></div>"),

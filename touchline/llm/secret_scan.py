@@ -80,11 +80,13 @@ class SecretFilter:
 
     dictionary: list[str]
     forest: RandomForestClassificationModel | None
+    only_label: float = 0.0
 
     def score(self, found: Column) -> Column:
-        """The forest's probability that a finding is a secret; 1 without one."""
+        """The forest's probability that a finding is a secret.  Without a forest
+        the one label that training saw: 1 if all were secrets, else 0."""
         if self.forest is None:
-            return F.lit(1.0)
+            return F.lit(self.only_label)
         trees = [_branch(t._java_obj.rootNode(), found) for t in self.forest.trees]
         return reduce(Column.__add__, trees) / len(trees)
 
@@ -102,27 +104,30 @@ def _branch(node, found: Column) -> Column:
 def train_filter(labelled: DataFrame, dictionary: list[str], trees: int = 15, depth: int = 4,
                  seed: int = 7) -> SecretFilter:
     """Fit the forest on findings with the columns of FEATURES and a label
-    (1 secret, 0 false positive).  Rows without a label are left out."""
+    (1 secret, 0 false positive).  Rows without a label are left out.  Both
+    labels weigh the same in all, so that a few secrets among many false
+    positives still count; every tree sees all rows for the same reason."""
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled.where("label is not null"))
     rows = rows.select("features", "label").checkpoint()
-    if rows.select("label").distinct().count() < 2:
-        return SecretFilter(dictionary, None)
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird")
+    n = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(n) < 2:
+        return SecretFilter(dictionary, None, float(max(n, default=0)))
+    rows = rows.withColumn("weight", F.when(F.col("label") == 1, n[0] / n[1]).otherwise(1.0))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird",
+                                    weightCol="weight", bootstrap=False)
     return SecretFilter(dictionary, forest.fit(rows))
 
 
-def fit_on_documents(docs: DataFrame, path: str = "source", most_rows: int = 20_000,
-                     dictionary_docs: int = 2_000) -> SecretFilter:
-    """A filter for documents without judged findings: at most ``most_rows``
-    findings, chosen by hash, train on their assumed labels.  The dictionary
-    comes from ``dictionary_docs`` documents."""
-    chosen = docs.select(F.xxhash64("doc_id").alias("h"), "text").orderBy("h").limit(dictionary_docs)
-    words = common_words(chosen)
+def fit_on_documents(docs: DataFrame, path: str = "source", most_rows: int = 20_000) -> SecretFilter:
+    """A filter for documents without judged findings, which trains on assumed
+    labels: of each label at most ``most_rows`` findings of the whole table,
+    chosen by hash.  The dictionary counts the words of all documents."""
+    words = common_words(docs)
     found = (docs.select("doc_id", F.explode(findings(F.col("text"), F.col(path), words)).alias("f"))
              .withColumn("label", assumed_label())
-             .select("f.*", "label", F.xxhash64("doc_id", "f.value").alias("_h"))
-             .orderBy("_h").limit(most_rows))
-    return train_filter(found, words)
+             .select("f.*", "label", F.xxhash64("doc_id", "f.value").alias("_h")))
+    secrets, others = (found.where(F.col("label") == k).orderBy("_h").limit(most_rows) for k in (1, 0))
+    return train_filter(secrets.unionByName(others), words)
 
 
 def scan(docs: DataFrame, model: SecretFilter, path: str = "source", threshold: float = 0.5) -> DataFrame:
