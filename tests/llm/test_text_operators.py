@@ -155,6 +155,19 @@ def test_rare_secrets_are_learned_and_clean_tables_stay(spark):
         assert all(r.redacted == ('my token = "[SECRET]" here' if r.doc_id >= 1000 else r.text) for r in got)
 
 
+def test_secrets_of_any_length_and_characters(spark):
+    # Made-up credentials.
+    hidden = [('password = "{}"', "correct-horse-battery"), ("pwd={} and on", "Hunter2!x"), ("key {} ok", "AKIA" + "QWERTYUIOPASDFGH"),
+              ("say {}.", "ghp_" + "abcdefghi" * 4), ("'api_key': '{}', 'a': 1", "a b\\'c"), ("(secret: {})", "x"),
+              ("my_token_for_2024={}", "abc"), ("PASSWORD => \"{}\"", "é, ü; ß"), ("Authorization: {}", "Bearer abc.def")]
+    plain = ["author: Jane Doe wrote it", "if token == other: go", "the secret: patience and time", 'password = ""',
+             "call 030-5550-123456 today", "password, token and secret", None]
+    rows = [(i, shape.format(value), "web") for i, (shape, value) in enumerate(hidden)]
+    docs = spark.createDataFrame(rows + [(100 + i, t, "web") for i, t in enumerate(plain)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.redacted for r in secret_scan.scan(docs, secret_scan.fit_on_documents(docs)).collect()}
+    assert got == {i: shape.format("[SECRET]") for i, (shape, _) in enumerate(hidden)} | {100 + i: t for i, t in enumerate(plain)}
+
+
 def test_dictionary_counts_all_documents(spark):
     words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(250)]
     docs = spark.createDataFrame([(i, words[i] if i < 250 else None, "web") for i in range(2_500)],

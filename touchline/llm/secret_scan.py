@@ -1,6 +1,7 @@
 """Finding credentials in texts, with a random forest against false positives.
 
-A finding is an unbroken run of token characters that holds a digit.  The
+A finding is a value assigned to a name such as password or token, a credential
+of a known format, or a long run of token characters that holds a digit.  The
 forest judges it by its length, character transitions, cover by dictionary
 words, the path it was found under and the words next to it.  Scanning runs in
 DataFrame functions only: the trees become one SQL expression, so texts are
@@ -17,14 +18,21 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FINDING = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z0-9_+/-]{12})[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]*+=*+"
 CONTEXT = 40                       # characters looked at on either side
 REDACTED = "[SECRET]"
-KEY_WORD = r"(?i)(passw|pwd|secret|token|api.?key|credential|auth|private)"
+KEY_WORD = r"(?i:passw|pwd|secret|token|api.?key|credential|auth(?!or(?!i[sz]))|private)"
 # Formats that name themselves: cloud access keys, repository, chat and payment tokens.
-KNOWN_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{24,})$"
+KNOWN_FORMAT = (r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{10,}"
+                r"|sk_live_[0-9A-Za-z]{24,})(?![A-Za-z0-9])")
+# What stands between quotes, or else up to white space without closing marks.
+# The short looks behind come first, since they fail at most places.
+ASSIGNED = (r"(?<=[=:>\"']|[=:>\"'\s]\s)(?<=[=:]>?\s{0,4}[\"']?)(?<=" + KEY_WORD + r"[\w-]{0,24}[\"'\]]{0,2}\s{0,4}[=:]>?\s{0,4}[\"']?)"
+            r"(?:(?<=\")(?:[^\"\\\r\n]++|\\.)++(?=\")|(?<=')(?:[^'\\\r\n]++|\\.)++(?=')"
+            r"|(?![=:>\"'])(?:(?i:bearer|basic) )?+\S*[^\s,;.)\]}\"'])")
+RUN = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z0-9_+/-]{12})[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]*+=*+"
+FINDING = f"(?<![A-Za-z0-9])(?:{ASSIGNED}|{KNOWN_FORMAT}|{RUN})"   # no finding starts inside a word
 FEATURES = ["length", "transitions", "digits", "capitals", "distinct", "dictionary", "known_format",
-            "secret_path", "sample_path", "key_word", "assigned", "quoted"]
+            "secret_path", "sample_path", "key_word", "assigned", "quoted", "prose"]
 
 
 def _share(text: Column, dropped: str, length: Column) -> Column:
@@ -41,7 +49,9 @@ def findings(text: Column, path: Column, dictionary: list[str]) -> Column:
     path = F.coalesce(path, F.lit(""))
 
     def look(value: Column, i: Column) -> Column:
-        before = F.right(F.get(between, i), F.lit(CONTEXT))
+        # A name may itself be a finding: my_token_for_2024=...
+        earlier = F.when(i > 0, F.get(values, i - 1)).otherwise("")
+        before = F.right(F.concat(earlier, F.get(between, i)), F.lit(CONTEXT))
         after = F.left(F.get(between, i + 1), F.lit(CONTEXT))
         n = F.length(value)
         kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
@@ -51,8 +61,9 @@ def findings(text: Column, path: Column, dictionary: list[str]) -> Column:
             "dictionary": _share(value, words, n), "known_format": value.rlike(KNOWN_FORMAT),
             "secret_path": path.rlike(r"(?i)(\.env|\.pem|config|secret|credential)"),
             "sample_path": path.rlike(r"(?i)(test|example|sample|fixture|docs?/)"),
-            "key_word": before.rlike(KEY_WORD), "assigned": before.rlike(r"[=:]\s*[\"']?$"),
+            "key_word": before.rlike(KEY_WORD), "assigned": before.rlike(r"[=:]>?\s*[\"']?$"),
             "quoted": before.rlike(r"[\"']$") & after.rlike(r"^[\"']"),
+            "prose": before.rlike(r":\s+$") & value.rlike("^[A-Za-z]+$") & after.rlike("^[,;.]? +[A-Za-z]"),
         }
         return F.struct(value.alias("value"), before.alias("before"), after.alias("after"),
                         *[near[k].cast("double").alias(k) for k in FEATURES])
@@ -69,9 +80,10 @@ def common_words(docs: DataFrame, most: int = 300) -> list[str]:
 
 def assumed_label(found: str = "f") -> Column:
     """A label for findings nobody has judged: a known format, or a value
-    assigned to a name such as password or token, is a secret."""
+    assigned to a name such as password or token, is a secret.  A word after a
+    colon in running text is not."""
     f = F.col(found)
-    return (f["known_format"] + f["key_word"] * f["assigned"] > 0).cast("double")
+    return (f["known_format"] + f["key_word"] * f["assigned"] * (1 - f["prose"]) > 0).cast("double")
 
 
 @dataclass
@@ -125,7 +137,7 @@ def fit_on_documents(docs: DataFrame, path: str = "source", most_rows: int = 20_
     words = common_words(docs)
     found = (docs.select("doc_id", F.explode(findings(F.col("text"), F.col(path), words)).alias("f"))
              .withColumn("label", assumed_label())
-             .select("f.*", "label", F.xxhash64("doc_id", "f.value").alias("_h")))
+             .select(*[f"f.{k}" for k in FEATURES], "label", F.xxhash64("doc_id", "f.value").alias("_h")).checkpoint())
     secrets, others = (found.where(F.col("label") == k).orderBy("_h").limit(most_rows) for k in (1, 0))
     return train_filter(secrets.unionByName(others), words)
 
