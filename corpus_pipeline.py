@@ -18,11 +18,12 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language that can be told; lang becomes the one found."""
+    """Drop documents without letters; lang becomes the language found, and stays
+    as it is where none can be told, such as in a collection without labels."""
     model = language_id.fit_language_model(docs, language_id.read_pieces())
-    found = language_id.predict_language(docs.select(*COLUMNS), model)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn("lang", F.col("lang_pred")) \
-        .select(*COLUMNS)
+    found = language_id.predict_language(docs.select(*COLUMNS).where(F.col("text").rlike(r"\p{L}")), model)
+    told = F.when(F.col("lang_pred") != language_id.UNDETERMINED, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce(told, "lang")).select(*COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

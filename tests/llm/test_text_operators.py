@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from touchline.llm import (language_id, mixing, pages, passages, quality, secret_scan, shingle_join, suffixes,
                            tokens)
 
@@ -204,3 +205,10 @@ def test_named_rows_are_those_of_the_plain_join(spark):
     assert got.exceptAll(docs.join(ids, "doc_id", "left_semi")).isEmpty()
     assert got.count() == docs.join(ids, "doc_id", "left_semi").count() > 1000
     assert quality.rows_named(docs, ids.limit(0)).isEmpty()
+
+
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "some words", None), (2, "été", None), (3, None, None), (4, "12 .", None), (5, "", None)]
+    docs = spark.createDataFrame([(*r, "web", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in got) == [(1, "some words", None), (2, "été", None)]
