@@ -8,6 +8,8 @@ is written as Parquet before the next one reads it.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.withColumn("lang", F.coalesce(told, "lang")).select(*COLUMNS)
 
 
+def with_free_ids(docs: DataFrame) -> DataFrame:
+    """The rows without doc_id, each under one that no row has."""
+    nameless = docs.where("doc_id is null").withColumn("_n", F.monotonically_increasing_id()).checkpoint()
+    for turn in count():
+        named = nameless.withColumn("doc_id", F.xxhash64(F.col("_n") + turn)).drop("_n")    # one to one
+        if named.join(docs.select("doc_id"), "doc_id", "left_semi").isEmpty():
+            return named
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of similar documents.  Documents
-    without doc_id are all kept."""
-    groups = shingle_join.similar_documents(docs)
-    gone = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one row of each group of similar documents: that of the smallest
+    doc_id, or any where none has a doc_id."""
+    docs = docs.select(*COLUMNS)
+    nameless = with_free_ids(docs).withColumn("_free", F.lit(True))
+    rows = docs.where("doc_id is not null").withColumn("_free", F.lit(False)).unionByName(nameless)
+    groups = shingle_join.similar_documents(rows.select("doc_id", "text")).join(
+        nameless.select("doc_id", "_free"), "doc_id", "left").checkpoint()
+    first = F.min(F.struct(F.col("_free").isNotNull(), "doc_id"))
+    kept = groups.groupBy("component_id").agg(first.alias("k")).select("k.doc_id")
+    ids = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    gone = ids.join(kept, "doc_id", "left_anti").select("doc_id")
+    repeated = ids.where("n > 1").join(kept, "doc_id", "left_semi").select("doc_id").checkpoint()
+    single = rows.join(gone.union(repeated), "doc_id", "left_anti")
+    rest = [c for c in rows.columns if c != "doc_id"]
+    once = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*rest)).alias("r"))
+    return (single.unionByName(once.select("doc_id", "r.*"))
+            .withColumn("doc_id", F.when(~F.col("_free"), F.col("doc_id"))).select(*COLUMNS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -212,3 +212,11 @@ def test_documents_without_language_labels_stay(spark):
     docs = spark.createDataFrame([(*r, "web", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
     got = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text, r.lang) for r in got) == [(1, "some words", None), (2, "été", None)]
+
+
+def test_one_row_is_kept_of_similar_documents(spark):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(7, a), (7, a), (9, a + " end"), (None, a), (None, b), (None, b + " end"), (3, c), (4, None), (4, None), (None, None)]
+    docs = spark.createDataFrame([(*r, "en", "web", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = [(r.doc_id, (r.text or "")[:2]) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(got, key=repr) == sorted([(7, "a0"), (None, "b0"), (3, "c0"), (4, ""), (None, "")], key=repr)
