@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import (language_id, mixing, near_vectors, pages, passages, quality, secret_scan,
+from touchline.llm import (language_id, mixing, near_vectors, pages, passages, quality, secret_scan, sharding,
                            shingle_join, tokens, top_k)
+from touchline.session import new_run_dir
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +95,15 @@ def search_top_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(top_k.usable("embedding")).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return top_k.top_k(rows, rows.where("vec_id % 50 = 0"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Write all documents in shuffled shards; their places, and the shards they
+    would have if there were one more: doc_id, size, text_crc32, law, shard, slot,
+    grown_shard."""
+    docs = _documents(spark, data_dir)
+    dealt = sharding.write_shards(docs, new_run_dir(spark, "shards"), shards)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return dealt.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                        F.lit("key").alias("law"), "shard", "slot",
+                        sharding.shard_by_key("doc_id", shards + 1).alias("grown_shard"))
