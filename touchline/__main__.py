@@ -9,7 +9,7 @@ import argparse
 
 from touchline.plans import classic_jobs
 from touchline.session import build_session
-from touchline.sources.match_files import read_match_files
+from touchline.sources.match_files import text_scan
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -24,7 +24,8 @@ def main(argv: list[str] | None = None) -> None:
                         help="shared checkpoint folder, used when the cluster names none")
     args = parser.parse_args(argv)
     spark = build_session(f"touchline-{args.job}", checkpoint_dir=args.checkpoint_dir)
-    lines = spark.read.parquet(args.input) if args.lines else read_match_files(spark, args.input)
+    lines = spark.read.parquet(args.input) if args.lines \
+        else text_scan(spark.read, args.input).select("line")
     if args.job == "all":
         classic_jobs.run_all_reports(spark, lines, args.output)
     else:

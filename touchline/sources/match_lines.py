@@ -129,15 +129,19 @@ def rows_with_status(classified: DataFrame, status: str | list[str], columns: li
     return classified.select(F.inline(picked))
 
 
+def _about(lines: DataFrame) -> list[str]:
+    """What tells a line apart: every column but its text."""
+    return [c for c in lines.columns if c != "line"]
+
+
 def load_match_lines(lines: DataFrame) -> DataFrame:
-    """Accepted lines as typed matches: file_name, line_no and the sixteen
-    match columns.  Repeated lines and repeated match ids all stay."""
-    return rows_with_status(classify_lines(spread_small_input(lines)), ACCEPTED,
-                            ["file_name", "line_no", *MATCH_COLUMNS])
+    """Accepted lines as typed matches: the columns beside the text (such as
+    file_name and line_no) and the sixteen match columns.  Repeated lines and
+    repeated match ids all stay."""
+    return rows_with_status(classify_lines(spread_small_input(lines)), ACCEPTED, [*_about(lines), *MATCH_COLUMNS])
 
 
 def malformed_match_lines(lines: DataFrame) -> DataFrame:
-    """Rejected lines with the first reason each fails:
-    file_name, line_no, line, reason."""
-    return rows_with_status(classify_lines(spread_small_input(lines)), REJECTED,
-                            ["file_name", "line_no", "line", "reason"])
+    """Rejected lines with the first reason each fails: the columns beside the
+    text, line and reason."""
+    return rows_with_status(classify_lines(spread_small_input(lines)), REJECTED, [*_about(lines), "line", "reason"])
