@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from touchline.session import build_session, checkpoint_root, use_checkpoint_dir
 
-TABLES = ["match_results", "match_lines", "match_updates", "record_lines", "orders"]
+TABLES = ["match_results", "match_lines", "match_updates", "match_sheets", "record_lines", "orders"]
 
 
 @pytest.fixture(scope="session")

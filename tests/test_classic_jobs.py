@@ -48,6 +48,8 @@ EXPECTED = {
                   "2004\t2-4\tAlfa", "2004\t2-4\tBeta", "2004\t2-3\tÔmega", "2004\t2-0\tRio Azul"],
 }
 
+CHAMPIONS = ["2003\t2-6\tRio Azul", "2004\t2-4\tAlfa", "2004\t2-4\tBeta"]
+
 SAVED = {
     "team_stats": ["Alfa\t7 5 2 1 2", "Beta\t3 6 1 2 3", "Rio Azul\t5 4 2 2 0", "Ômega\t5 3 1 1 1"],
     "champions": ["Alfa:2003\t3 1 1 1", "Beta:2003\t4 0 2 2", "Rio Azul:2003\t2 2 0 0",
@@ -92,6 +94,13 @@ def test_report_text(spark, fixture_lines, job):
         assert _read_text(out) == EXPECTED[job]
 
 
+def test_champions_are_named_with_ties(spark, fixture_lines):
+    out = tempfile.mkdtemp(prefix="champions-")
+    got = RJ.run_name_champions(spark, fixture_lines, out)
+    assert _read_text(out) == CHAMPIONS
+    assert sorted(got.collect()) == [(2003, "Rio Azul", 2, 6), (2004, "Alfa", 2, 4), (2004, "Beta", 2, 4)]
+
+
 def test_rerun_replaces_output(spark, fixture_lines):
     out = tempfile.mkdtemp(prefix="rerun-")
     RJ.run_wins_per_team(spark, fixture_lines, out)

@@ -39,16 +39,28 @@ def test_feed_stream_matches_batch_merge_and_restarts(spark, data_root):
     q = feed.start_current_matches(changes, m_root, s_root, f"{root}/_ckpt")
     q.awaitTermination()
     want = merge_changes(distinct_matches(match_results(spark, d)), match_updates(spark, d))
-    first = rows_of(feed.current_matches(spark, m_root))
+    first = rows_of(feed.current_matches(spark, m_root, s_root))
     assert first == rows_of(want)
     standings_first = rows_of(feed.current_standings(spark, s_root))
     # A restart on the same checkpoint finds nothing new and changes nothing.
     q = feed.start_current_matches(changes, m_root, s_root, f"{root}/_ckpt")
     q.awaitTermination()
-    assert rows_of(feed.current_matches(spark, m_root)) == first
+    assert rows_of(feed.current_matches(spark, m_root, s_root)) == first
     assert rows_of(feed.current_standings(spark, s_root)) == standings_first
 
 
+def test_second_feed_is_applied(spark, data_root):
+    d = f"{data_root}/odd"
+    folder, root = _split_feed(spark, d, parts=2), tempfile.mkdtemp(prefix="stream-")
+    m_root, s_root = f"{root}/matches", f"{root}/standings"
+    feed.initialise_tables(distinct_matches(match_results(spark, d)), m_root, s_root)
+    for part in ("part0", "part1", "part1"):
+        changes = feed.feed_stream(spark, f"{folder}/{part}", "*.parquet")
+        feed.start_current_matches(changes, m_root, s_root, f"{root}/progress of {part}").awaitTermination()
+    want = merge_changes(distinct_matches(match_results(spark, d)), match_updates(spark, d))
+    assert rows_of(feed.current_matches(spark, m_root, s_root)) == rows_of(want)
+
+
 def test_updates_per_day_independent_of_batches(spark, data_root):
     d = f"{data_root}/odd"
     folder = _split_feed(spark, d)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import rivalries, standings, summaries
+from touchline.operators import rivalries, standings, summaries, title_race
 from touchline.operators.matches import team_appearances as _team_appearances
 from touchline.sources.tables import distinct_matches, match_results, played_matches
 
@@ -409,3 +409,21 @@ SELECT CAST(year(match_date) AS INT) AS season, count(*) AS matches,
         - count(*) FILTER (WHERE home_score < visitor_score)) / count(*) AS home_advantage,
        avg(home_score - visitor_score) AS home_goal_difference
 FROM m GROUP BY 1"""
+
+
+def title_clinch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each season's champion could no longer be caught."""
+    return title_race.title_clinch_dates(
+        _played(spark, data_dir, ["match_date", "home_team", "visitor_team", "home_score", "visitor_score"]))
+
+
+TITLE_CLINCH_DATES_SQL = f"""WITH {PLAYED_SQL}, {SIDES_SQL},
+w AS (SELECT season, team, match_date AS day, CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END AS won FROM a),
+s AS (SELECT d.season, d.day, w.team, sum(won) FILTER (WHERE w.day <= d.day) AS points,
+             count(*) FILTER (WHERE w.day > d.day) AS matches_left
+      FROM (SELECT DISTINCT season, day FROM w) d JOIN w USING (season) GROUP BY ALL),
+r AS (SELECT *, coalesce(points, 0) + 3 * matches_left AS reach FROM s),
+b AS (SELECT season, day, max(reach) AS best, arg_max(team, reach) AS leader, max(reach, 2)[2] AS second FROM r GROUP BY ALL)
+SELECT season, team, day AS clinch_date, CAST(coalesce(points, 0) AS BIGINT) AS points, matches_left
+FROM r JOIN b USING (season, day) WHERE coalesce(points, 0) > CASE WHEN team = leader THEN second ELSE best END
+QUALIFY row_number() OVER (PARTITION BY season ORDER BY day) = 1"""

@@ -32,8 +32,7 @@ def _run_feed(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 def stream_current_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match table after streaming the whole change feed into it."""
-    matches_root, _ = _run_feed(spark, data_dir)
-    return feed.current_matches(spark, matches_root)
+    return feed.current_matches(spark, *_run_feed(spark, data_dir))
 
 
 STREAM_CURRENT_MATCHES_SQL = MERGE_MATCH_UPDATES_SQL

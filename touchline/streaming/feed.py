@@ -5,9 +5,10 @@ micro-batch (``foreachBatch``), merges the batch's deciding changes into the
 match table and moves the season standings by the difference between the old
 and new versions of the touched matches.
 
-Exactly-once: each micro-batch ``n`` writes version ``n + 1`` of both tables;
-a batch replayed after a restart finds its versions committed and leaves
-them alone, and the stream's checkpoint records which batches are done.
+Exactly-once: each micro-batch writes the next version of both tables, under
+the name of its feed (the checkpoint folder) and its number there; a batch
+replayed after a restart finds itself named and changes nothing.  Several feeds
+may follow each other into the same tables, one at a time.
 
 Ordering: the table keeps, per match, the (received_at, update_id) of the
 change that produced it, and deleted matches stay as tombstones, so a change
@@ -105,25 +106,27 @@ def add_standings(standings: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 class ChangeFeedSink:
-    """``foreachBatch`` target keeping the match table and standings current."""
+    """``foreachBatch`` target keeping the match table and standings current.
+    ``feed`` tells this feed's batches from those of others into the same tables."""
 
-    def __init__(self, matches_root: str, standings_root: str):
+    def __init__(self, matches_root: str, standings_root: str, feed: str):
         self.matches_root = matches_root
         self.standings_root = standings_root
+        self.feed = feed
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        target = epoch_id + 1
-        done = versioned.versions(spark, self.standings_root)
-        if target in done:
+        spark, work = batch.sparkSession, f"{self.feed}#{epoch_id}"
+        done = versioned.finished(spark, self.standings_root)
+        if work in done.values():
             return                       # a replayed batch: already applied
-        prior = max(v for v in done if v < target)
+        # What a batch broke off in the middle wrote lies above the finished standings.
+        prior, target = max(done), max(done) + 1
         table = versioned.read_version(spark, self.matches_root, prior)
         standings = versioned.read_version(spark, self.standings_root, prior)
         merged, delta = apply_changes(table, batch)
-        versioned.write_version(merged, self.matches_root, target)
-        # The standings version is written last: it marks the batch as done.
-        versioned.write_version(add_standings(standings, delta), self.standings_root, target)
+        merged.write.mode("overwrite").parquet(versioned.version_path(self.matches_root, target))
+        # The standings version is written last: it marks the batch as done in both tables.
+        versioned.write_version(add_standings(standings, delta), self.standings_root, target, work)
 
 
 def initialise_tables(base: DataFrame, matches_root: str, standings_root: str) -> None:
@@ -142,15 +145,15 @@ def start_current_matches(changes: DataFrame, matches_root: str, standings_root:
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream applying ``changes`` (a streaming DataFrame of the
     feed) to the tables, which must have been initialised."""
-    writer = (changes.writeStream.foreachBatch(ChangeFeedSink(matches_root, standings_root))
+    writer = (changes.writeStream.foreachBatch(ChangeFeedSink(matches_root, standings_root, checkpoint))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_matches(spark: SparkSession, matches_root: str) -> DataFrame:
-    """The current match table (sixteen columns)."""
-    return visible(versioned.read_version(spark, matches_root))
+def current_matches(spark: SparkSession, matches_root: str, standings_root: str) -> DataFrame:
+    """The match table (sixteen columns) as of the current standings."""
+    return visible(versioned.read_version(spark, matches_root, versioned.latest_or_none(spark, standings_root)))
 
 
 def current_standings(spark: SparkSession, standings_root: str) -> DataFrame:
