@@ -111,19 +111,28 @@ def with_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return docs.withColumn("perplexity", F.nanvl(perplexity("text"), F.lit(None).cast("double")))
 
 
-def rows_named(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``ids``, however many those are.
-
-    Ids leave marks in a bitmap of fixed size, which every executor gets; only
-    rows that meet a mark are shuffled to the join that decides."""
+def _by_marks(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose doc_id may be in ``ids``, and those whose doc_id is
+    not.  Ids leave marks in a bitmap of fixed size, which every executor gets."""
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)) + 1
     at = F.bitmap_bit_position(bit)
     marks = (ids.select(F.bitmap_bucket_number(bit).alias("_bucket"), at.alias("_at")).repartition("_bucket")
              .groupBy("_bucket").agg(F.bitmap_construct_agg("_at").alias("_bits")))
     byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     marked = (F.bitmap_bucket_number(bit) == F.col("_bucket")) & (F.getbit(byte, (at % 8).cast("int")) == 1)
-    maybe = docs.join(F.broadcast(marks), marked, "left_semi")
-    return maybe.join(ids.hint("merge"), "doc_id", "left_semi")
+    return tuple(docs.join(F.broadcast(marks), marked, how) for how in ("left_semi", "left_anti"))
+
+
+def rows_named(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, however many those are.
+    Only rows that meet a mark are shuffled to the join that decides."""
+    return _by_marks(docs, ids)[0].join(ids.hint("merge"), "doc_id", "left_semi")
+
+
+def rows_not_named(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The other rows of ``docs``; few of them are shuffled if ``ids`` names few."""
+    maybe, other = _by_marks(docs, ids)
+    return other.unionByName(maybe.join(ids.hint("merge"), "doc_id", "left_anti"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99,

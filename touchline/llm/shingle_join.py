@@ -6,14 +6,18 @@ compares, for each such shingle, its smallest document with the others; the
 links found partition similar documents into groups.  For each group the
 matrix keeps the union of its members' shingles, as counts over hashed cells.
 Where two groups still share a shingle and their unions overlap enough, the
-documents of the smaller one query the larger.  A group that many documents
-query gets its exact union of shingles, and is opened only to documents with
-enough of their shingles in it.
+documents of the smaller one query the larger.  At first a query meets one member
+of the group, which joins most groups that belong together, and drops what they
+would still ask each other.  A group that many of the remaining documents query
+gets its exact union of shingles, and is opened only to documents with enough of
+their shingles in it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -202,6 +206,30 @@ def distinct_shingles(texts: DataFrame) -> DataFrame:
     return texts.select("key", "text").mapInPandas(run, "key long, token long")
 
 
+def answered_by_one(queries: DataFrame, members: DataFrame, sets: DataFrame,
+                    docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare each query (x, q, g, ...: a document, its group and the group asked)
+    with one member of the group at a time, and join the groups of those that
+    link, for as long as that settles a quarter of the queries.  Returns the links
+    found and the queries between groups that are still apart."""
+    links, joined = [], []
+    for turn in count():
+        asked = queries.count()
+        member = F.min_by(F.struct(F.col("doc_id").alias("y"), F.col("n").alias("n_y")), F.xxhash64("doc_id", F.lit(turn)))
+        met = join_small(queries, members.groupBy("g").agg(member.alias("m")).checkpoint(), "g")
+        found = links_among(met.select(F.col("x").alias("a"), "m.y").withColumnRenamed("y", "b").distinct(), sets, docs).checkpoint()
+        links.append(found)
+        joined.append(met.join(found, (F.col("x") == F.col("a")) & (F.col("m.y") == F.col("b")), "left_semi")
+                      .select(F.col("q").alias("src"), F.col("g").alias("dst")).distinct().checkpoint())
+        groups = connected_components(reduce(DataFrame.unionByName, joined)).checkpoint()
+        for side in ("q", "g"):
+            queries = join_small(queries, groups.select(F.col("node").alias(side), F.col("component").alias(f"_{side}")), side, "left")
+        apart = F.coalesce("_q", "q") != F.coalesce("_g", "g")
+        queries = queries.where(apart).drop("_q", "_g").checkpoint()
+        if queries.count() > 0.75 * asked or not asked:
+            return reduce(DataFrame.unionByName, links), queries
+
+
 def worth_opening(queries: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
     """The queries (x, n, g, least: a document, its set size, a group and its
     smallest set size) that a member of the group may answer."""
@@ -275,14 +303,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                                  f"if({fewer}, least_b, least_a) AS least", f"if({fewer}, most_b, most_a) AS most")
                .join(members.select(F.col("g").alias("q"), F.col("doc_id").alias("x"), "n"), "q")
                .where(f"100 * n >= {PERCENT} * least and 100 * most >= {PERCENT} * n")
-               .select("x", "n", "g", "least")).checkpoint()
-    pairs = (worth_opening(queries, members, docs)
+               .select("x", "q", "n", "g", "least")).checkpoint()
+    some, queries = answered_by_one(queries, members, reps, docs)
+    pairs = (worth_opening(queries.drop("q"), members, docs)
              .join(members.select("g", F.col("doc_id").alias("y"), F.col("n").alias("n_y")), "g")
              .where(f"100 * n >= {PERCENT} * n_y and 100 * n_y >= {PERCENT} * n")
              .select(F.col("x").alias("a"), F.col("y").alias("b")))
     more = links_among(pairs, reps, docs)
 
-    links = found.unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    links = found.unionByName(some).unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     copies = same.select(F.col("rep").alias("src"), F.col("doc_id").alias("dst"))
     parts = connected_components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
     return (all_sets.select("doc_id", F.col("n").alias("n_shingles")).join(parts, "doc_id", "left")
