@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import language_id, mixing, secret_scan, shingle_join, tokens
+from touchline.llm import language_id, mixing, quality, secret_scan, shingle_join, tokens
 from touchline.session import new_run_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -50,9 +50,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     ids = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
     gone = ids.join(kept, "doc_id", "left_anti").select("doc_id")
     repeated = ids.where("n > 1").join(kept, "doc_id", "left_semi").select("doc_id").checkpoint()
-    single = rows.join(gone.union(repeated), "doc_id", "left_anti")
+    single = quality.rows_not_named(rows, gone.union(repeated).checkpoint())
     rest = [c for c in rows.columns if c != "doc_id"]
-    once = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*rest)).alias("r"))
+    once = quality.rows_named(rows, repeated).groupBy("doc_id").agg(F.min(F.struct(*rest)).alias("r"))
     return (single.unionByName(once.select("doc_id", "r.*"))
             .withColumn("doc_id", F.when(~F.col("_free"), F.col("doc_id"))).select(*COLUMNS))
 
