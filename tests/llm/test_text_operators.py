@@ -104,6 +104,14 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_of_equal_rows_reaches_its_target(spark):
+    docs = spark.range(1_000).selectExpr("CAST(NULL AS LONG) AS doc_id", "IF(id < 900, 'a', 'b') AS source", "200L AS size", "id AS n")
+    got = mixing.mix_sources(docs).collect()
+    assert sorted(r.n for r in got) == list(range(1_000)) and all(r.copies <= 2 for r in got)
+    for source, target in {(r.source, r.target) for r in got}:
+        assert abs(sum(r.taken for r in got if r.source == source) - target) <= 200
+
+
 def test_tokens_match_the_tokenizers_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
@@ -124,10 +132,10 @@ def test_language_of_held_out_documents(spark, data_root):
     model = language_id.fit_language_model(docs.where("doc_id % 3 <> 1"), language_id.read_pieces())
     got = language_id.predict_language(docs.where("doc_id % 3 = 1"), model).select("lang", "lang_pred").collect()
     assert sum(r.lang == r.lang_pred for r in got) >= 0.95 * len(got)
-    odd = spark.createDataFrame([(None,), ("",), ("12 .",), ("x" * 100,)], "text string")
-    assert [r.lang_pred for r in language_id.predict_language(odd, model).collect()][:3] == ["und"] * 3
+    odd = spark.createDataFrame([(None,), ("",), ("12 ½ ₂.",), ("x" * 100,), ("H₂O CO₂",)], "text string")
+    assert [r.lang_pred == "und" for r in language_id.predict_language(odd, model).collect()] == [True] * 3 + [False] * 2
     nothing = language_id.fit_language_model(docs.limit(0), ["a"])
-    assert language_id.predict_language(odd, nothing).where("lang_pred = 'und'").count() == 4
+    assert language_id.predict_language(odd, nothing).where("lang_pred = 'und'").count() == 5
 
 
 def test_secrets_are_found_and_redacted(spark):

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.functions.joins import join_small
 from touchline.llm.batches import short_batches
 
 UNDETERMINED = "und"
@@ -142,8 +143,12 @@ def fit_language_model(docs: DataFrame, pieces: list[str],
     model knows no language.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # A common language is thinned first, so that no task orders all its documents.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("_n")).checkpoint()
+    draw = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(1 << 30)) / (1 << 30)
+    thinned = join_small(known.select("doc_id", "lang"), sizes, "lang").where(draw * F.col("_n") < 4 * docs_per_language)
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("_nth", F.row_number().over(pick))
+    chosen = (thinned.select("doc_id", "lang").withColumn("_nth", F.row_number().over(pick))
               .where(F.col("_nth") <= docs_per_language)
               .select("doc_id", "lang").distinct())
     sample = known.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"], "left_semi")
@@ -184,7 +189,7 @@ class Scorer:
         return [self.best(w) for w in words]
 
     def best(self, words: list[str]) -> tuple[str, float]:
-        if not self.model.languages or not any(map(str.isalpha, words)):
+        if not self.model.languages or not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0
         at = np.fromiter(map(self.seen.__getitem__, words), dtype=np.int64, count=len(words))
         total = self.table[at].sum(axis=0)

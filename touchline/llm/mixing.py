@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.ranking import global_rank
@@ -103,9 +103,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), mix_size:
 
     ``docs`` has doc_id, source and size (words; see ``word_count``); other
     columns pass through, those of the added names are replaced.  Rows equal in
-    doc_id, source and size share one number of copies.  Documents without
-    words are never taken.  Empty input gives an empty result; the same input
-    and seed give the same mix.
+    doc_id, source and size are decided on together and differ by at most one
+    copy.  Documents without words are never taken.  Empty input gives an empty
+    result; the same input and seed give the same mix.
     """
     docs = docs.drop("source_size", "target", "copies", "taken")
     keys = ["doc_id", "source", "size"]
@@ -115,8 +115,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), mix_size:
     plan = targets.select(F.col("source").alias("_source"), share.alias("share"),
                           F.ceil(F.col("n_docs") / BUCKET_ROWS).alias("buckets"))
     units = (units.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-             .withColumn("whole", F.floor(F.col("share") + 1e-12))
-             .withColumn("p", F.greatest(F.col("share") - F.col("whole"), F.lit(0.0)))
+             .withColumn("whole", F.floor(F.col("share") * F.col("n") + 1e-12))
+             .withColumn("p", F.greatest(F.col("share") * F.col("n") - F.col("whole"), F.lit(0.0)))
              .withColumn("node", F.pmod(F.xxhash64("doc_id", "size"), F.col("buckets")))
              .select(*keys, "n", "whole", "p", "node"))
 
@@ -125,7 +125,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), mix_size:
             pdf = pdf.sort_values(["doc_id", "size"], ignore_index=True)
             name = np.frombuffer(("" if key[0] is None else str(key[0])).encode() or b"\0", dtype=np.uint8)
             rng = np.random.default_rng([seed, level, int(key[1]), *name.tolist()])
-            p = round_pairs(pdf["p"].to_numpy(float), (pdf["size"] * pdf["n"]).to_numpy(float), rng)
+            p = round_pairs(pdf["p"].to_numpy(float), pdf["size"].to_numpy(float), rng)
             if last:
                 p = np.where(rng.random(len(p)) < p, 1.0, 0.0)
             return pdf.assign(p=p, node=pdf["node"] // FAN_IN)
@@ -143,9 +143,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), mix_size:
         rows = rows.where(~F.col("p").isin(0.0, 1.0))
         nodes, level = -(-nodes // FAN_IN), level + 1
     copies = reduce(DataFrame.unionAll, decided).select(
-        *[F.col(k).alias(f"_{k}") for k in keys], (F.col("whole") + F.col("p")).cast("long").alias("copies"))
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("n").alias("_n"), (F.col("whole") + F.col("p")).cast("long").alias("_all"))
     same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    mixed = docs.join(copies, same).drop(*[f"_{k}" for k in keys])
+    # Equal rows get the copies of all of them in turn.
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)).alias("_nth")
+    mixed = docs.select("*", nth).join(copies, same).withColumn(
+        "copies", F.floor((F.col("_all") + F.col("_n") - F.col("_nth")) / F.col("_n"))).drop(
+        *[f"_{k}" for k in keys], "_nth", "_n", "_all")
     totals = targets.select(F.col("source").alias("_source"), "source_size", "target")
     return (mixed.join(totals, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
             .withColumn("taken", F.col("size") * F.col("copies")))
