@@ -8,9 +8,8 @@ matrix keeps the union of its members' shingles, as counts over hashed cells.
 Where two groups still share a shingle and their unions overlap enough, the
 documents of the smaller one query the larger.  At first a query meets one member
 of the group, which joins most groups that belong together, and drops what they
-would still ask each other.  A group that many of the remaining documents query
-gets its exact union of shingles, and is opened only to documents with enough of
-their shingles in it.
+would still ask each other.  A group that many of the remaining documents query is
+opened only where a member can be closer to the document than that first one was.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,9 +32,9 @@ WORDS = 5
 PERCENT = 75                 # least similarity
 SAMPLE_SHARE = 16            # one document in so many is read to find frequent shingles
 MOST_FREQUENT = 100_000      # frequent shingles ordered last; bounds what is broadcast
-MANY_QUERIES = 16            # a group with more queries gets an exact union; opening it costs more than that
+MANY_QUERIES = 16            # a group with more queries is opened to chosen members; finding them costs more than that
 _BASE = 0x9E3779B97F4A7C15
-_SKETCH = "doc_id long, n long, f1 long, f2 long, cells binary, first array<long>"
+_SKETCH = "doc_id long, n long, rare long, f1 long, f2 long, cells binary, first array<long>"
 
 
 def scrambled(h: np.ndarray) -> np.ndarray:
@@ -147,8 +146,8 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """One row per document: set size, a fingerprint of the set, its count
-    cells, and the shingles one of which any similar set must share."""
+    """One row per document: set size, how many of it are not frequent, a
+    fingerprint of the set, its count cells, and the shingles one of which any similar set must share."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,8 +160,8 @@ def sketches(docs: DataFrame) -> DataFrame:
                 f1, f2 = (int(scrambled(h + np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for k in (1, 2))
                 late = np.isin(h, last, assume_unique=True)
                 first = np.concatenate([h[~late], h[late]])[:n - -(-PERCENT * n // 100) + 1]
-                rows.append((doc_id, n, f1, f2, count_cells(h), first.view(np.int64)))
-            out = pd.DataFrame(rows, columns=["doc_id", "n", "f1", "f2", "cells", "first"])
+                rows.append((doc_id, n, int((~late).sum()), f1, f2, count_cells(h), first.view(np.int64)))
+            out = pd.DataFrame(rows, columns=["doc_id", "n", "rare", "f1", "f2", "cells", "first"])
             yield out.astype({"doc_id": "Int64"})
 
     return docs.select("doc_id", "text").mapInPandas(run, _SKETCH)
@@ -206,16 +205,24 @@ def distinct_shingles(texts: DataFrame) -> DataFrame:
     return texts.select("key", "text").mapInPandas(run, "key long, token long")
 
 
+def least_edited(doc_id: str, n: str) -> Column:
+    """Orders members of a group by the share of their shingles that are rare."""
+    return F.struct(F.col("rare") / F.col(n), doc_id)
+
+
 def answered_by_one(queries: DataFrame, members: DataFrame, sets: DataFrame,
                     docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Compare each query (x, q, g, ...: a document, its group and the group asked)
     with one member of the group at a time, and join the groups of those that
-    link, for as long as that settles a quarter of the queries.  Returns the links
+    link, for as long as that settles a quarter of the queries.  The first member
+    asked is the one with the fewest shingles of its own: among edited copies of a
+    text, the least edited.  Returns the links
     found and the queries between groups that are still apart."""
     links, joined = [], []
     for turn in count():
         asked = queries.count()
-        member = F.min_by(F.struct(F.col("doc_id").alias("y"), F.col("n").alias("n_y")), F.xxhash64("doc_id", F.lit(turn)))
+        order = least_edited("doc_id", "n") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
+        member = F.min_by(F.struct(F.col("doc_id").alias("y")), order)
         met = join_small(queries, members.groupBy("g").agg(member.alias("m")).checkpoint(), "g")
         found = links_among(met.select(F.col("x").alias("a"), "m.y").withColumnRenamed("y", "b").distinct(), sets, docs).checkpoint()
         links.append(found)
@@ -230,21 +237,38 @@ def answered_by_one(queries: DataFrame, members: DataFrame, sets: DataFrame,
             return reduce(DataFrame.unionByName, links), queries
 
 
-def worth_opening(queries: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
-    """The queries (x, n, g, least: a document, its set size, a group and its
-    smallest set size) that a member of the group may answer."""
+def pairs_to_compare(queries: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every pair of a query's document and a member of the group it asks that may
+    still link: a, b.
+
+    In a group with many queries the least edited member is the core, which has
+    answered no to all that are left.  A member that has nothing in common with the
+    document but shingles of the core shares no more with it than the core does.  It
+    can only link if it is that much smaller than the core.  So such groups are
+    opened to members that share a shingle outside the core, and to small ones."""
+    sized = members.select("g", F.col("doc_id").alias("b"), F.col("n").alias("n_b"))
+    alike = f"100 * n >= {PERCENT} * n_b and 100 * n_b >= {PERCENT} * n"
     busy = queries.groupBy("g").count().where(F.col("count") > MANY_QUERIES).select("g").checkpoint()
+    few = join_small(queries, busy, "g", "left_anti").join(sized, "g").where(alike).select(F.col("x").alias("a"), "b")
+
+    def tokens_of(ids: DataFrame, key: str) -> DataFrame:
+        wanted = ids.select(F.col(key).alias("doc_id")).distinct().checkpoint()
+        return (distinct_shingles(join_small(docs.select("doc_id", "text"), wanted, "doc_id", "left_semi")
+                                  .withColumnRenamed("doc_id", "key")).distinct().withColumnRenamed("key", key))
+
     asked = join_small(queries, busy, "g").checkpoint()
-    texts = docs.select("doc_id", "text")
-    union = distinct_shingles(
-        join_small(texts, join_small(members.select("doc_id", "g"), busy, "g").checkpoint(), "doc_id")
-        .withColumnRenamed("g", "key")).distinct().withColumnRenamed("key", "g")
-    own = distinct_shingles(join_small(texts, asked.select(F.col("x").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                            .withColumnRenamed("doc_id", "key")).withColumnRenamed("key", "x")
-    held = (asked.join(own, "x").join(union, ["g", "token"])
-            .groupBy("x", "n", "g", "least").agg(F.count(F.lit(1)).alias("_held"))
-            .where(_enough(F.col("_held"), "n", "least")).drop("_held"))
-    return join_small(queries, busy, "g", "left_anti").select("x", "n", "g").unionByName(held.select("x", "n", "g"))
+    inside = join_small(sized.join(members.select("g", F.col("doc_id").alias("b"), "rare"), ["g", "b"]), busy, "g").checkpoint()
+    core = inside.groupBy("g").agg(F.min_by("b", least_edited("b", "n_b")).alias("b")).checkpoint()
+    held = tokens_of(inside, "b").join(inside.select("g", "b", "n_b"), "b").checkpoint()
+    centre = held.join(core, ["g", "b"], "left_semi").select("g", "token", F.lit(True).alias("_core"))
+    own = tokens_of(asked, "x").join(asked.select("x", "n", "g"), "x").join(centre, ["g", "token"], "left").checkpoint()
+    beyond = (own.where("_core is null").join(held.join(centre, ["g", "token"], "left_anti"), ["g", "token"])
+              .where(alike).select(F.col("x").alias("a"), "b").distinct())
+    common = own.groupBy("x", "n", "g").agg(F.count("_core").alias("_common"))
+    sizes = inside.select("g", "n_b").distinct()
+    small = (common.join(sizes, "g").where(alike).where(_enough(F.col("_common"), "n", "n_b"))
+             .join(inside.select("g", "b", "n_b"), ["g", "n_b"]).select(F.col("x").alias("a"), "b"))
+    return few.unionByName(beyond).unionByName(small).distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -273,10 +297,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     found = links_among(common.select("a", "b").where("a < b").distinct(), reps, docs).checkpoint()
 
     groups = connected_components(found.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    members = (reps.select("doc_id", "n", "cells")
+    members = (reps.select("doc_id", "n", "rare", "cells")
                .join(common.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi")
                .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .select("doc_id", "n", "cells", F.coalesce("component", "doc_id").alias("g"))).checkpoint()
+               .select("doc_id", "n", "rare", "cells", F.coalesce("component", "doc_id").alias("g"))).checkpoint()
     single = members.groupBy("g").agg(F.count(F.lit(1)).alias("members"), F.min("n").alias("least"),
                                       F.max("n").alias("most"), F.first("cells").alias("cells"))
     several = (members.select("g", "doc_id", "cells").join(single.where("members > 1").select("g", "members"), "g")
@@ -305,11 +329,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                .where(f"100 * n >= {PERCENT} * least and 100 * most >= {PERCENT} * n")
                .select("x", "q", "n", "g", "least")).checkpoint()
     some, queries = answered_by_one(queries, members, reps, docs)
-    pairs = (worth_opening(queries.drop("q"), members, docs)
-             .join(members.select("g", F.col("doc_id").alias("y"), F.col("n").alias("n_y")), "g")
-             .where(f"100 * n >= {PERCENT} * n_y and 100 * n_y >= {PERCENT} * n")
-             .select(F.col("x").alias("a"), F.col("y").alias("b")))
-    more = links_among(pairs, reps, docs)
+    more = links_among(pairs_to_compare(queries, members, docs), reps, docs)
 
     links = found.unionByName(some).unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     copies = same.select(F.col("rep").alias("src"), F.col("doc_id").alias("dst"))
