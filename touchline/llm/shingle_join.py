@@ -167,6 +167,25 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, _SKETCH)
 
 
+def packed_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and tokens, the packed shingles, of the documents whose id is wanted."""
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler()
+        for pdf in batches:
+            yield pd.DataFrame({"doc_id": pdf["doc_id"],
+                                "tokens": [shingler.shingles(t).tobytes() for t in pdf["text"]]})
+
+    return (join_small(docs.select("doc_id", "text"), wanted, "doc_id", "left_semi")
+            .mapInPandas(build, "doc_id long, tokens binary"))
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def tokens_outside(tokens: pd.Series, core: pd.Series) -> pd.Series:
+    """The tokens of one packed set that another lacks."""
+    return pd.Series([np.setdiff1d(np.frombuffer(x, dtype=np.int64), np.frombuffer(y, dtype=np.int64), assume_unique=True)
+                      for x, y in zip(tokens, core)], dtype=object)
+
+
 def links_among(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar.  Count cells rule out most; the whole
     sets of the rest are built again from their texts."""
@@ -178,33 +197,13 @@ def links_among(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame
             .where(_enough(shared_bound("cells_a", "cells_b"), "n_a", "n_b")).select("a", "b").checkpoint())
     wanted = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler()
-        for pdf in batches:
-            yield pd.DataFrame({"doc_id": pdf["doc_id"],
-                                "tokens": [shingler.shingles(t).tobytes() for t in pdf["text"]]})
-
-    whole = (join_small(docs.select("doc_id", "text"), wanted, "doc_id", "left_semi")
-             .mapInPandas(build, "doc_id long, tokens binary").checkpoint())
+    whole = packed_sets(docs, wanted).checkpoint()
     both = (near.join(whole.select(F.col("doc_id").alias("a"), F.col("tokens").alias("t_a")), "a")
             .join(whole.select(F.col("doc_id").alias("b"), F.col("tokens").alias("t_b")), "b")
             .withColumn("n_a", F.octet_length("t_a") / 8).withColumn("n_b", F.octet_length("t_b") / 8))
     return both.where(_enough(shared_tokens("t_a", "t_b"), "n_a", "n_b")).select("a", "b").distinct()
 
 
-def distinct_shingles(texts: DataFrame) -> DataFrame:
-    """The shingles of all texts of each key: key, token.  Rows of one key and
-    token are few, not always one."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler()
-        for pdf in batches:
-            for key, group in pdf.groupby("key")["text"]:
-                tokens = np.unique(np.concatenate([shingler.shingles(t) for t in group]))
-                yield pd.DataFrame({"key": key, "token": tokens.view(np.int64)})
-
-    return texts.select("key", "text").mapInPandas(run, "key long, token long")
-
-
 def least_edited(doc_id: str, n: str) -> Column:
     """Orders members of a group by the share of their shingles that are rare."""
     return F.struct(F.col("rare") / F.col(n), doc_id)
@@ -251,22 +250,20 @@ def pairs_to_compare(queries: DataFrame, members: DataFrame, docs: DataFrame) ->
     busy = queries.groupBy("g").count().where(F.col("count") > MANY_QUERIES).select("g").checkpoint()
     few = join_small(queries, busy, "g", "left_anti").join(sized, "g").where(alike).select(F.col("x").alias("a"), "b")
 
-    def tokens_of(ids: DataFrame, key: str) -> DataFrame:
-        wanted = ids.select(F.col(key).alias("doc_id")).distinct().checkpoint()
-        return (distinct_shingles(join_small(docs.select("doc_id", "text"), wanted, "doc_id", "left_semi")
-                                  .withColumnRenamed("doc_id", "key")).distinct().withColumnRenamed("key", key))
-
     asked = join_small(queries, busy, "g").checkpoint()
-    inside = join_small(sized.join(members.select("g", F.col("doc_id").alias("b"), "rare"), ["g", "b"]), busy, "g").checkpoint()
-    core = inside.groupBy("g").agg(F.min_by("b", least_edited("b", "n_b")).alias("b")).checkpoint()
-    held = tokens_of(inside, "b").join(inside.select("g", "b", "n_b"), "b").checkpoint()
-    centre = held.join(core, ["g", "b"], "left_semi").select("g", "token", F.lit(True).alias("_core"))
-    own = tokens_of(asked, "x").join(asked.select("x", "n", "g"), "x").join(centre, ["g", "token"], "left").checkpoint()
-    beyond = (own.where("_core is null").join(held.join(centre, ["g", "token"], "left_anti"), ["g", "token"])
-              .where(alike).select(F.col("x").alias("a"), "b").distinct())
-    common = own.groupBy("x", "n", "g").agg(F.count("_core").alias("_common"))
-    sizes = inside.select("g", "n_b").distinct()
-    small = (common.join(sizes, "g").where(alike).where(_enough(F.col("_common"), "n", "n_b"))
+    inside = join_small(members, busy, "g").select("g", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "rare").checkpoint()
+    ids = asked.select(F.col("x").alias("doc_id")).union(inside.select("b")).distinct().checkpoint()
+    sets = packed_sets(docs, ids).checkpoint()
+    core = (inside.groupBy("g").agg(F.min_by("b", least_edited("b", "n_b")).alias("doc_id"))
+            .join(sets, "doc_id").select("g", F.col("tokens").alias("_core")).checkpoint())
+    outside = tokens_outside("tokens", "_core").alias("outside")
+    own = (asked.join(sets.withColumnRenamed("doc_id", "x"), "x").join(core, "g")
+           .select("x", "n", "g", outside, shared_tokens("tokens", "_core").alias("_common")).checkpoint())
+    held = inside.join(sets.withColumnRenamed("doc_id", "b"), "b").join(core, "g").select("g", "b", "n_b", outside)
+    beyond = (own.select("x", "n", "g", F.explode("outside").alias("token"))
+              .join(held.select("g", "b", "n_b", F.explode("outside").alias("token")), ["g", "token"])
+              .where(alike).select(F.col("x").alias("a"), "b"))
+    small = (own.join(inside.select("g", "n_b").distinct(), "g").where(alike).where(_enough(F.col("_common"), "n", "n_b"))
              .join(inside.select("g", "b", "n_b"), ["g", "n_b"]).select(F.col("x").alias("a"), "b"))
     return few.unionByName(beyond).unionByName(small).distinct()
 
