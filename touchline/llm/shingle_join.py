@@ -15,8 +15,6 @@ opened only where a member can be closer to the document than that first one was
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -212,28 +210,20 @@ def least_edited(doc_id: str, n: str) -> Column:
 def answered_by_one(queries: DataFrame, members: DataFrame, sets: DataFrame,
                     docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Compare each query (x, q, g, ...: a document, its group and the group asked)
-    with one member of the group at a time, and join the groups of those that
-    link, for as long as that settles a quarter of the queries.  The first member
-    asked is the one with the fewest shingles of its own: among edited copies of a
-    text, the least edited.  Returns the links
-    found and the queries between groups that are still apart."""
-    links, joined = [], []
-    for turn in count():
-        asked = queries.count()
-        order = least_edited("doc_id", "n") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
-        member = F.min_by(F.struct(F.col("doc_id").alias("y")), order)
-        met = join_small(queries, members.groupBy("g").agg(member.alias("m")).checkpoint(), "g")
-        found = links_among(met.select(F.col("x").alias("a"), "m.y").withColumnRenamed("y", "b").distinct(), sets, docs).checkpoint()
-        links.append(found)
-        joined.append(met.join(found, (F.col("x") == F.col("a")) & (F.col("m.y") == F.col("b")), "left_semi")
-                      .select(F.col("q").alias("src"), F.col("g").alias("dst")).distinct().checkpoint())
-        groups = connected_components(reduce(DataFrame.unionByName, joined)).checkpoint()
-        for side in ("q", "g"):
-            queries = join_small(queries, groups.select(F.col("node").alias(side), F.col("component").alias(f"_{side}")), side, "left")
-        apart = F.coalesce("_q", "q") != F.coalesce("_g", "g")
-        queries = queries.where(apart).drop("_q", "_g").checkpoint()
-        if queries.count() > 0.75 * asked or not asked:
-            return reduce(DataFrame.unionByName, links), queries
+    with the member of the group that has the fewest shingles of its own: among
+    edited copies of a text, the least edited.  Returns the links found and the
+    queries between groups that these links do not join, directly or through one
+    third group."""
+    member = F.min_by(F.struct(F.col("doc_id").alias("y")), least_edited("doc_id", "n"))
+    met = join_small(queries, members.groupBy("g").agg(member.alias("m")).checkpoint(), "g")
+    found = links_among(met.select(F.col("x").alias("a"), F.col("m.y").alias("b")).distinct(), sets, docs).checkpoint()
+    joined = join_small(met.withColumn("a", F.col("x")).withColumn("b", F.col("m.y")), found, ["a", "b"], "left_semi") \
+        .select("q", "g").distinct().checkpoint()
+    through = joined.groupBy("q").agg(F.min("g").alias("_to")).checkpoint()
+    left = join_small(queries, joined, ["q", "g"], "left_anti")
+    for side in ("q", "g"):
+        left = join_small(left, through.select(F.col("q").alias(side), F.col("_to").alias(f"_{side}")), side, "left")
+    return found, left.where(F.coalesce("_q", "q") != F.coalesce("_g", "g")).drop("_q", "_g").checkpoint()
 
 
 def pairs_to_compare(queries: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
