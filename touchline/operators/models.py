@@ -132,6 +132,11 @@ FIT_MAX_ITER = 100_000
 FIT_TOL = 1e-12
 
 
+def _log(x: np.ndarray) -> np.ndarray:
+    """Logarithms, missing where there is none."""
+    return np.log(np.where(x > 0, x, np.nan))
+
+
 def _fit_poisson_group(pdf: pd.DataFrame) -> pd.DataFrame:
     """Fit one (season, group): rows are (home, away, games, home_goals,
     away_goals) per ordered pair.  Cyclic maximum-likelihood updates, each in
@@ -170,11 +175,9 @@ def _fit_poisson_group(pdf: pd.DataFrame) -> pd.DataFrame:
         raise ArithmeticError(f"goal rates did not settle in {FIT_MAX_ITER} steps")
     games = np.bincount(h_i, n_games, k) + np.bincount(a_i, n_games, k)
     base = float(np.sum(n_games * (home * att[h_i] * conc[a_i] + att[a_i] * conc[h_i])) / (2 * n_games.sum()))
-    with np.errstate(divide="ignore"):
-        return pd.DataFrame({
-            "season": int(pdf["season"].iloc[0]), "team": teams, "games": games.astype("int64"),
-            "attack": np.log(att), "defence": -np.log(conc),
-            "home_advantage": np.log(home) if home > 0 else -np.inf, "base_rate": base})
+    return pd.DataFrame({
+        "season": int(pdf["season"].iloc[0]), "team": teams, "games": games.astype("int64"),
+        "attack": _log(att), "defence": -_log(conc), "home_advantage": _log(np.full(k, home)), "base_rate": base})
 
 
 def goal_rates(m: DataFrame) -> DataFrame:
@@ -189,7 +192,8 @@ def goal_rates(m: DataFrame) -> DataFrame:
     maximum-likelihood updates to convergence.  Returns season, team, games,
     attack (log a, geometric mean 0 per group), defence (-log c),
     home_advantage (log h of the team's group) and base_rate (mean expected
-    goals per side in the group)."""
+    goals per side in the group).  A logarithm is null where there is none, as for
+    a team that never scored."""
     from touchline.operators.ratings import season_groups
     p = m.select(season_of("match_date").alias("season"), F.col("home_team").alias("home"),
                  F.col("visitor_team").alias("away"), "home_score", "visitor_score")

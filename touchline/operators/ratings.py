@@ -142,6 +142,8 @@ def _solve_massey(pdf: pd.DataFrame) -> pd.DataFrame:
         rr_new = float(r @ r)
         p = r + (rr_new / rr) * p
         rr = rr_new
+    else:
+        raise ArithmeticError(f"ratings did not settle in {10 * n + 10} steps")
     s -= s.mean()
     season = int(pdf["season"].iloc[0])
     return pd.DataFrame({"season": season, "team": names, "games": games, "rating": 100.0 + s})
