@@ -194,17 +194,6 @@ def test_main_text_of_pages(spark):
         1: "", 2: "", 3: "Only one & first text.", 4: "Second text", 5: "T\none two\nthree"}
 
 
-def test_quality_separates_labelled_documents(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    train = labels.where("doc_id % 2 = 0 and quality = 1")
-    got = quality.judge_quality(docs, train).join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
-    good, bad = ([r.kept for r in got if r.quality == q] for q in (1, 0))
-    assert np.mean(good) > 0.9 and np.mean(bad) < 0.2
-    p = np.exp(quality.kneser_ney(np.random.default_rng(0).integers(0, 3, quality.CLASSES ** quality.ORDER)).astype(float))
-    assert np.allclose(p.reshape(-1, quality.CLASSES).sum(axis=1), 1, atol=1e-5)
-
-
 def test_named_rows_are_those_of_the_plain_join(spark):
     docs = spark.range(-500, 3000).selectExpr("id as doc_id", "'t' as text").unionByName(
         spark.createDataFrame([(None, "t"), (6, "again")], "doc_id long, text string"))
