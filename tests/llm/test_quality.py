@@ -69,7 +69,7 @@ def test_perplexity_follows_the_definition(spark, monkeypatch, frequent):
         want.append((i if i != 2 else 0, math.exp(-sum(logs) / len(logs)) if len(t) > 2 else None))
     rows = sorted(((r.doc_id, r.perplexity) for r in got.collect()), key=lambda r: r[0])
     for (i, have), (k, expected) in zip(rows, sorted(want, key=lambda r: r[0]), strict=True):
-        assert i == k and have == (None if expected is None else pytest.approx(expected))
+        assert i == k and have == (None if expected is None else pytest.approx(expected, rel=1e-5))
 
 
 def test_held_out_texts_stay_and_shuffled_ones_go(spark, data_root):

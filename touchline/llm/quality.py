@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from touchline.llm.batches import short_batches
 
 WORD = re.compile(r"[^\W\d_]+|\d+|[^\w\s]|_")
-FREQUENT = 100_000     # a word or pair is frequent if it makes up one in so many
+FREQUENT = 300_000     # a word or pair is frequent if it makes up one in so many
 CACHED = 1_000_000     # words whose keys a task remembers
 TUNING = 5             # one trusted document in so many sets thresholds instead of counts
 MARKS = 1 << 26        # bits that ids and keys are hashed to: 8 MB in all
@@ -71,7 +71,8 @@ def pair_counts(texts: DataFrame) -> DataFrame:
         for pdf in batches:
             rows = [word_keys(text) for text in pdf["text"].dropna()]
             if rows:
-                _, at, n = np.unique(np.concatenate([pair_keys(r) for r in rows]), return_index=True, return_counts=True)
+                keys = np.concatenate([pair_keys(r) for r in rows])
+                _, at, n = np.unique(keys, return_index=True, return_counts=True)
                 before, word = (np.concatenate([r[cut] for r in rows])[at].view(np.int64)
                                 for cut in (slice(-1), slice(1, None)))
                 yield pd.DataFrame({"before": before, "word": word, "n": n})
@@ -88,6 +89,15 @@ def _discount(counts: DataFrame, name: str) -> Column:
     return F.when(F.col(name) == 1, one).when(F.col(name) == 2, two).otherwise(more)
 
 
+def _with_word(pairs: DataFrame, known: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """Pairs with what is known of their word ``name``.  Frequent words, at most
+    FREQUENT of them, are looked up without a shuffle, so that none fills a task."""
+    common, other = (known.where(F.col("often") == often).select(F.col("word").alias(name), *columns)
+                     for often in (True, False))
+    left = pairs.join(F.broadcast(common.select(name)), name, "left_anti")
+    return pairs.join(F.broadcast(common), name).unionByName(left.join(other, name))
+
+
 def word_model(trusted: DataFrame) -> tuple[DataFrame, float]:
     """Gains of the words and pairs of the trusted texts (key, gain, n), and the
     log-probability of an unknown word.
@@ -104,14 +114,16 @@ def word_model(trusted: DataFrame) -> tuple[DataFrame, float]:
     likely = words.select("word", ((F.col("contexts") - of_word) / F.lit(float(total or 1)) + unknown).alias("p"))
     left = pairs.groupBy(F.col("before").alias("word")).agg(
         F.sum("n").alias("total"), (F.sum(of_pair) / F.sum("n")).alias("rest"))
-    known = likely.join(left, "word").checkpoint()       # every word also stands before another or the edge
-    both = (pairs.join(known.select(F.col("word").alias("before"), "total", "rest"), "before")
-            .join(known.select("word", "p"), "word"))
+    n_words = pairs.agg(F.sum("n")).first()[0] or 0
+    # Every word also stands before another or the edge.
+    known = likely.join(left, "word").withColumn("often", F.col("total") >= n_words / FREQUENT).checkpoint()
+    both = _with_word(_with_word(pairs, known, "before", ["total", "rest"]), known, "word", ["p"])
     lower = F.col("rest") * F.col("p")
     gains = both.select(_pair_key("before", "word").alias("key"),
-                        F.log1p((F.col("n") - of_pair) / F.col("total") / lower).alias("gain"), "n")
-    return gains.unionByName(known.select(F.col("word").alias("key"), F.log(lower / unknown).alias("gain"),
-                                          F.col("total").alias("n"))).checkpoint(), float(np.log(unknown))
+                        F.log1p((F.col("n") - of_pair) / F.col("total") / lower).cast("float").alias("gain"), "n")
+    single = known.select(F.col("word").alias("key"), F.log(lower / unknown).cast("float").alias("gain"),
+                          F.col("total").alias("n"))
+    return gains.unionByName(single).checkpoint(), float(np.log(unknown))
 
 
 def _marks(gains: DataFrame) -> np.ndarray:
