@@ -81,10 +81,19 @@ def test_held_out_texts_stay_and_shuffled_ones_go(spark, data_root):
     kept = {r.doc_id: r.kept for r in got.where("abs(doc_id) % 4 = 1").collect()}
     quality_of = dict(labels.where("doc_id % 4 = 1").select("doc_id", "quality").collect())
     good, bad = ([kept[i] for i, q in quality_of.items() if q == own] for own in (1, 0))
-    assert np.mean(good) > 0.97 and np.mean(bad) < 0.25
+    assert np.mean(good) > 0.97 and np.mean(bad) < 0.2
     assert np.mean([k for i, k in kept.items() if i < 0]) < 0.4
 
 
+def test_quality_separates_labelled_documents(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    train = labels.where("doc_id % 2 = 0 and quality = 1")
+    got = quality.judge_quality(docs, train).join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
+    good, bad = ([r.kept for r in got if r.quality == q] for q in (1, 0))
+    assert np.mean(good) > 0.9 and np.mean(bad) < 0.2
+
+
 def test_without_documents_or_trusted_ones(spark):
     docs = spark.createDataFrame([(1, "en", "some words"), (None, None, "more"), (2, "en", None)],
                                  "doc_id long, lang string, text string")
