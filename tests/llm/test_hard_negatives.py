@@ -39,6 +39,30 @@ def test_matches_brute_force(spark, monkeypatch, part_rows, block):
     assert len(got) == len(want) > 500 and {tuple(r) for r in got} == want
 
 
+def test_every_part_is_searched_when_tasks_are_not_merged(spark, monkeypatch):
+    monkeypatch.setattr(hn, "PART_ROWS", 40)
+    monkeypatch.setattr(hn, "ANCHOR_BLOCK", 7)
+    rng = np.random.default_rng(6)
+    rows = [(i, int(rng.integers(3)), v.tolist()) for i, v in enumerate(rng.normal(size=(300, 5)))]
+    df = spark.createDataFrame(rows, "vec_id long, label int, vector array<double>")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        got = {tuple(r) for r in hn.hard_negatives(df, "vec_id % 10 = 0").collect()}
+    finally:
+        spark.conf.set(merge, before)
+    assert got == _by_hand(rows, lambda i: i % 10 == 0)
+
+
+def test_large_scores_are_exact(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, i % 2, (v * 2e6).tolist()) for i, v in enumerate(rng.normal(size=(60, 4)))]
+    df = spark.createDataFrame(rows, "vec_id long, label int, vector array<double>")
+    got = {tuple(r) for r in hn.hard_negatives(df, "vec_id % 10 = 0").collect()}
+    assert got == _by_hand(rows, lambda i: i % 10 == 0) and max(r[4] for r in got) > 2 ** 63 // 100
+
+
 def test_empty_table_and_single_label(spark):
     df = spark.createDataFrame([(0, 1, [0.5]), (1, 1, [0.5])], "vec_id long, label int, vector array<double>")
     assert hn.hard_negatives(df, "vec_id = 0").count() == 0

@@ -108,7 +108,8 @@ def _negatives(k: int, low: int, high: int):
         for n, (anchor, label, positives) in enumerate(zip(anchors["vec_id"], anchors["label"], anchors["positives"])):
             s, other = score[:, n].astype(np.int64), labels != label
             for p in positives:
-                hard = other & (100 * s >= low * p["score"]) & (100 * s <= high * p["score"])
+                least, most = -(-low * int(p["score"]) // 100), high * int(p["score"]) // 100
+                hard = other & (s >= least) & (s <= most)
                 for r in best(s, np.flatnonzero(hard), k):
                     yield anchor, p["vec_id"], p["score"], ids[r], s[r]
     return choose
@@ -139,14 +140,20 @@ def hard_negatives(rows: DataFrame, is_anchor: Column | str, n_positives: int =
                     F.max(F.array_max(F.transform("vector", F.abs))).alias("most")).first()
     shape = Shape(size["dims"] or 1, size["most"] or 0)
     parts, blocks = (-(-n // most) or 1 for n, most in ((size["rows"], PART_ROWS), (size["anchors"], ANCHOR_BLOCK)))
+
+    def one_of(n: int) -> Column:
+        # An int like the numbers of every_one: equal keys of two types are shuffled to different tasks.
+        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+
+    def every_one(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
     # Renamed, as Spark confuses the columns of two groups that come from one table.
-    spread = rows.select(*[F.col(c).alias(c) for c in rows.columns], F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part"),
-                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    spread = rows.select(*[F.col(c).alias(c) for c in rows.columns], one_of(parts).alias("part"), every_one(blocks).alias("block"))
     anchors = rows.where(is_anchor)
 
     def against_all(anchors: DataFrame, choose) -> DataFrame:
-        dealt = anchors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn(
-            "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        dealt = anchors.withColumn("block", one_of(blocks)).withColumn("part", every_one(parts))
         return dealt.groupBy("part", "block").cogroup(spread.groupBy("part", "block")).applyInPandas(
             _compare(shape, choose), ", ".join(f"{c} long" for c in FOUND))
 
