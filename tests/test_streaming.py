@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from touchline.operators.updates import merge_changes
+from touchline.plans import streams
 from touchline.sources.tables import distinct_matches, match_results, match_updates
 from touchline.streaming import arrivals, feed
 
@@ -49,6 +50,15 @@ def test_feed_stream_matches_batch_merge_and_restarts(spark, data_root):
     assert rows_of(feed.current_standings(spark, s_root)) == standings_first
 
 
+def test_feed_table_may_be_a_file_or_a_folder_of_files(spark, data_root):
+    d, folder = f"{data_root}/odd", tempfile.mkdtemp(prefix="feed folder-")
+    match_updates(spark, d).repartition(3).write.parquet(f"{folder}/match_updates.parquet")
+    match_results(spark, d).repartition(2).write.parquet(f"{folder}/match_results.parquet")
+    for job in (streams.stream_current_matches,):
+        got = rows_of(job(spark, folder))
+        assert got and got == rows_of(job(spark, d))
+
+
 def test_second_feed_is_applied(spark, data_root):
     d = f"{data_root}/odd"
     folder, root = _split_feed(spark, d, parts=2), tempfile.mkdtemp(prefix="stream-")

@@ -1,7 +1,7 @@
 """Streaming jobs over the change feed of a data folder, run to completion.
 
 Each function reads ``match_updates`` as a stream (a Parquet file source on
-the data folder), runs the streaming job with an available-now trigger into
+the table's file or folder), runs the streaming job with an available-now trigger into
 fresh tables under the session's checkpoint root, and returns the final
 table.  ``touchline.streaming`` holds the jobs themselves, for long-running
 use with a processing-time trigger.

@@ -163,14 +163,16 @@ def current_standings(spark: SparkSession, standings_root: str) -> DataFrame:
         *STANDING_KEYS, *STANDING_SUMS, "points")
 
 
-def feed_stream(spark: SparkSession, folder: str, file_glob: str,
+def feed_stream(spark: SparkSession, folder: str, name_glob: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change feed as a stream of Parquet files under ``folder`` whose
-    names match ``file_glob``; the schema is taken from the files present."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    """The change feed as a stream of the Parquet files under ``folder`` whose
+    names match ``name_glob``, or that lie in a folder of such a name; the
+    schema is taken from the files present."""
+    # A pattern even for a plain name: a stream takes a single file only by pattern.
+    path = f"{folder.rstrip('/')}/{{{name_glob}}}"
+    schema = spark.read.parquet(path).schema
     # Feed files are taken whatever their age.
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFileAge", "36500d"))
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
