@@ -54,7 +54,7 @@ def test_feed_table_may_be_a_file_or_a_folder_of_files(spark, data_root):
     d, folder = f"{data_root}/odd", tempfile.mkdtemp(prefix="feed folder-")
     match_updates(spark, d).repartition(3).write.parquet(f"{folder}/match_updates.parquet")
     match_results(spark, d).repartition(2).write.parquet(f"{folder}/match_results.parquet")
-    for job in (streams.stream_current_matches, streams.stream_live_standings):
+    for job in (streams.stream_current_matches, streams.stream_live_standings, streams.updates_per_day):
         got = rows_of(job(spark, folder))
         assert got and got == rows_of(job(spark, d))
 
