@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from touchline.functions.ranking import rows_strictly_after
 from touchline.operators import standings
 from touchline.plans import match_reports, classic_jobs
 from touchline.sources.match_lines import load_match_lines
@@ -52,3 +53,12 @@ def test_line_parser_splits_each_line_once(spark, sf0001):
     # Each branch of the quote test cuts a line once.
     assert plan.count("split(") == 1 and plan.count("regexp_extract_all(") == 1
     assert "PythonUDF" not in plan
+
+
+def test_rows_after_are_counted_in_one_pass(spark):
+    rows = [(g, i * 7 % 5, i % 3) for g in range(2) for i in range(20)]
+    df = spark.createDataFrame(rows, "g int, a int, b int")
+    got = rows_strictly_after(df, ["g"], [("a", True), ("b", False)], "after")
+    want = [(g, a, b, sum(h == g and (-c, d) > (-a, b) for h, c, d in rows)) for g, a, b in rows]
+    assert sorted(tuple(r) for r in got.select("g", "a", "b", "after").collect()) == sorted(want)
+    assert "unboundedfollowing" not in _plan(got).lower()
