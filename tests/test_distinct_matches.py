@@ -21,3 +21,11 @@ def test_only_rows_of_repeated_ids_are_compared(spark, sf0001, monkeypatch, most
     # Whole rows are aggregated only after a join has picked those of repeated ids.
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert ("LeftSemi" in plan) == (most > 3)
+
+
+def test_reports_move_only_rows_of_repeated_ids(spark, sf0001):
+    m = tables.match_results(spark, sf0001)
+    got = tables.played_matches(m, ["home_team", "visitor_team"])
+    played = m.dropna(subset=["home_score", "visitor_score"])
+    assert rows_of(got) == rows_of(played.select("match_id", "home_team", "visitor_team").distinct())
+    assert "LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()
