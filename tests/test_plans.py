@@ -9,7 +9,7 @@ import re
 import pytest
 
 from touchline.functions.ranking import rows_strictly_after
-from touchline.operators import standings
+from touchline.operators import rounds, standings
 from touchline.plans import match_reports, classic_jobs
 from touchline.sources.match_lines import load_match_lines
 from touchline.sources.tables import match_lines, match_results, played_matches
@@ -62,3 +62,10 @@ def test_rows_after_are_counted_in_one_pass(spark):
     want = [(g, a, b, sum(h == g and (-c, d) > (-a, b) for h, c, d in rows)) for g, a, b in rows]
     assert sorted(tuple(r) for r in got.select("g", "a", "b", "after").collect()) == sorted(want)
     assert "unboundedfollowing" not in _plan(got).lower()
+
+
+def test_positions_follow_from_one_shuffle_of_the_rounds(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(rounds, "competition_rank", lambda totals, by, order, name: totals.selectExpr("*", f"1 AS {name}"))
+    cols = ["round", "match_date", "home_team", "visitor_team", "home_score", "visitor_score"]
+    totals = rounds.position_by_round(played_matches(match_results(spark, sf0001), cols))
+    assert totals.count() and _plan(totals).count("Exchange hashpartitioning") == 1

@@ -43,23 +43,19 @@ def cumulative_points_by_round(m: DataFrame) -> DataFrame:
 def position_by_round(m: DataFrame) -> DataFrame:
     """Every team's position after each round of its season (from its first
     round on, whether or not it played that round)."""
-    # Read by three branches below: materialised once.
+    # Read by two branches below: materialised once.
     r = _per_round(m).checkpoint()
-    rounds = r.select("season", "round").distinct().checkpoint()
-    first = r.groupBy("season", "team").agg(F.min("round").alias("first_round"))
-    # The (season, round) pairs are few; after a size check they are
-    # broadcast, so the season-keyed join does not shuffle every team of a
-    # season to one task.
-    grid = (join_small(first, rounds, "season")
-            .where(F.col("round") >= F.col("first_round")).select("season", "team", "round"))
-    filled = grid.join(r, ["season", "team", "round"], "left")
-    upto = Window.partitionBy("season", "team").orderBy("round") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = filled.select(
-        "season", "round", "team",
-        F.coalesce(F.sum("points").over(upto), F.lit(0)).cast("bigint").alias("points"),
-        F.coalesce(F.sum("goal_difference").over(upto), F.lit(0)).cast("bigint").alias("goal_difference"),
-        F.coalesce(F.sum("goals_for").over(upto), F.lit(0)).cast("bigint").alias("goals_for"))
+    rounds = r.select("season", F.col("round").alias("at")).distinct().checkpoint()
+    by_round = Window.partitionBy("season", "team").orderBy("round")
+    upto = by_round.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = r.select("season", "team", "round", F.lead("round").over(by_round).alias("next_round"),
+                       *[F.sum(c).over(upto).cast("bigint").alias(c) for c in ("points", "goal_difference", "goals_for")])
+    # Totals stand until the team's next round.  The (season, round) pairs are
+    # few; after a size check they are broadcast, so the season-keyed join does
+    # not shuffle every team of a season to one task.
+    stands = (F.col("at") >= F.col("round")) & (F.col("next_round").isNull() | (F.col("at") < F.col("next_round")))
+    totals = (join_small(running, rounds, "season").where(stands)
+              .select("season", F.col("at").alias("round"), "team", "points", "goal_difference", "goals_for"))
     ranked = competition_rank(
         totals, ["season", "round"],
         [("points", True), ("goal_difference", True), ("goals_for", True)], "position")
