@@ -47,6 +47,26 @@ def test_any_two_pages_of_a_large_host_are_compared(spark):
     assert sorted(got) == sorted(want)
 
 
+@pytest.mark.parametrize("together", [200, 8])
+def test_notice_in_nearly_every_article_of_a_host_is_left_out(spark, monkeypatch, together):
+    monkeypatch.setattr(pages, "PAGES_TOGETHER", together)
+    notice, shared = "Write to the desk if you find a mistake here", "Some of these articles quote this one long sentence"
+
+    def rows(host, first, n):
+        return [(first + i, f"http://{host}/{i}", f"<article><p>Page {first + i} of many</p><p>{notice}</p><p>{shared if i % 2 else i}</p>"
+                 f"<p>{i} said: {notice}</p></article>") for i in range(n)]
+
+    large, small = rows("a", 0, 40), rows("b", 100, 10)
+    copies = [(200 + i, "http://b/x", small[0][2]) for i in range(50)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(large + small + copies, SCHEMA)).collect()}
+
+    def text(page, i, *kept):
+        return "\n".join([f"Page {page} of many", *kept, shared if i % 2 else str(i), f"{i} said: {notice}"])
+
+    assert got == ({i: text(i, i) for i in range(40)} | {100 + i: text(100 + i, i, notice) for i in range(10)}
+                   | {200 + i: text(100, 0, notice) for i in range(50)})
+
+
 def test_no_pages(spark):
     assert pages.main_text(spark.createDataFrame([], SCHEMA)).count() == 0
 
