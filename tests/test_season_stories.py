@@ -37,6 +37,29 @@ def test_title_is_open_while_a_lower_team_can_still_catch_up(spark):
         (2010, "A", "2010-02-04", 9, 0), (2012, "D", "2012-01-04", 4, 0)]
 
 
+def test_title_needs_only_the_matches_that_can_still_decide_it(spark, monkeypatch):
+    # A leads from the start; B ends with 3 points, so A is ahead of every final total after its second win.
+    # C could still catch up then, until it draws for the second time.
+    early = [("2010-01-01", "A", "B", 1, 0), ("2010-01-01", "B", "D", 1, 0), ("2010-01-01", "D", "E", 0, 0),
+             ("2010-01-02", "A", "D", 1, 0), ("2010-01-02", "E", "D", 0, 0)]
+    late = [("2010-01-04", "C", "B", 0, 0), ("2010-01-05", "C", "B", 0, 0), ("2010-01-06", "D", "C", 0, 0)]
+    m = _matches(spark, *early, *late)
+    followed, paths = [], title_race.team_paths
+    monkeypatch.setattr(title_race, "team_paths", lambda part: followed.append(part.count()) or paths(part))
+    assert [(r.team, str(r.clinch_date), r.points, r.matches_left) for r in title_race.title_clinch_dates(m).collect()] == [
+        ("A", "2010-01-05", 6, 0)]
+    assert followed == [2, 3]        # those of the champion, and the late ones
+
+
+def test_title_with_unknown_teams_and_days_or_without_rivals(spark):
+    m = _matches(spark, ("2010-01-01", "A", "B", 1, 0), ("2010-01-01", "A", "B", 1, 0), ("2010-01-03", "B", None, 0, 0),
+                 # Without a date, a known rival or a known champion a season has no title.
+                 (None, "A", "B", 1, 0), ("2011-01-01", "A", None, 1, 0), ("2012-01-01", None, "A", 1, 0), ("2013-01-01", "A", "A", 1, 0))
+    assert [(r.season, r.team, str(r.clinch_date), r.points, r.matches_left)
+            for r in title_race.title_clinch_dates(m).collect()] == [(2010, "A", "2010-01-01", 6, 0)]
+    assert title_race.title_clinch_dates(m.limit(0)).isEmpty()
+
+
 def _league(year, groups, order):
     """Every pair of a group meets once; the earlier name in ``order`` wins."""
     return [(f"{year}-05-01", a, b, 1, 0) if order.index(a) < order.index(b) else (f"{year}-05-01", a, b, 0, 1)
