@@ -9,10 +9,10 @@ import re
 import pytest
 
 from touchline.functions.ranking import rows_strictly_after
-from touchline.operators import rounds, standings
+from touchline.operators import rounds, standings, updates
 from touchline.plans import match_reports, classic_jobs
 from touchline.sources.match_lines import load_match_lines
-from touchline.sources.tables import match_lines, match_results, played_matches
+from touchline.sources.tables import distinct_matches, match_lines, match_results, match_updates, played_matches
 
 
 def _plan(df) -> str:
@@ -69,3 +69,13 @@ def test_positions_follow_from_one_shuffle_of_the_rounds(spark, sf0001, monkeypa
     cols = ["round", "match_date", "home_team", "visitor_team", "home_score", "visitor_score"]
     totals = rounds.position_by_round(played_matches(match_results(spark, sf0001), cols))
     assert totals.count() and _plan(totals).count("Exchange hashpartitioning") == 1
+
+
+def test_versions_group_the_feed_once(spark, sf0001):
+    base, changes = distinct_matches(match_results(spark, sf0001)), match_updates(spark, sf0001)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")        # adaptive plans show reused steps only after a run
+    try:
+        plan = _plan(updates.match_versions(base, changes))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet [update_id") == 1

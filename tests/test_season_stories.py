@@ -122,6 +122,18 @@ def test_versions_by_hand(spark):
         (2, 1, None, None, None, 0), (3, 1, t[2], None, 9, 1)]
 
 
+def test_versions_with_missing_ids(spark):
+    t = [dt.datetime(2024, 1, d, 12) for d in range(1, 4)]
+    rest = [f"CAST(NULL AS STRING) AS {c}" for c in MATCH_COLUMNS if c not in ("match_id", "home_score")]
+    base = spark.createDataFrame([(1, 0), (None, 3)], "match_id bigint, home_score int").selectExpr("*", *rest)
+    feed = [(None, "upsert", t[0], 1, 5), (None, "upsert", t[1], 1, 6), (7, "upsert", t[1], 1, 7), (8, "upsert", t[2], None, 8)]
+    changes = spark.createDataFrame(
+        feed, "update_id bigint, op string, received_at timestamp, match_id bigint, home_score int").selectExpr("*", *rest)
+    got = updates.match_versions(base, changes).select("match_id", "version", "valid_from", "valid_to", "update_id", "home_score")
+    # A change without an id only ends the version before it; nothing is told of changed matches without an id.
+    assert sorted(map(tuple, got.collect())) == [(1, 1, None, t[0], None, 0), (1, 2, t[1], None, 7, 7)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_open_versions_are_the_current_matches(spark, data_root, folder):
     d = f"{data_root}/{folder}"
