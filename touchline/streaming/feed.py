@@ -31,6 +31,7 @@ from touchline.sources import versioned
 
 KEY_COLS = ["_op", "_received_at", "_update_id"]
 STANDING_KEYS = ["season", "team"]
+SCORED_COLS = ["match_date", "home_team", "visitor_team", "home_score", "visitor_score"]
 STANDING_SUMS = ["games", "wins", "draws", "losses", "goals_for", "goals_against"]
 
 
@@ -41,9 +42,9 @@ def initial_matches(base: DataFrame) -> DataFrame:
                        F.lit(None).cast("bigint").alias("_update_id"))
 
 
-def visible(table: DataFrame) -> DataFrame:
+def visible(table: DataFrame, columns: list[str] = MATCH_COLUMNS) -> DataFrame:
     """Current matches: every row that is not a delete tombstone."""
-    return table.where(F.col("_op").isNull() | (F.col("_op") != DELETE)).select(*MATCH_COLUMNS)
+    return table.where(F.col("_op").isNull() | (F.col("_op") != DELETE)).select(*columns)
 
 
 def standing_contributions(m: DataFrame, sign: int = 1) -> DataFrame:
@@ -72,7 +73,8 @@ def apply_changes(table: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFr
 
     Only matches named in the batch are merged: the batch's match ids are
     joined against the table after a size check (broadcast when small), so
-    untouched rows pass through without shuffling the table."""
+    untouched rows pass through without shuffling the table.  What a change
+    replaces is kept beside it, so the delta does not read the table again."""
     d = deciding_changes(batch).select(
         *MATCH_COLUMNS, F.col("op").alias("_op"), F.col("received_at").alias("_received_at"),
         F.col("update_id").alias("_update_id")).checkpoint()
@@ -88,9 +90,9 @@ def apply_changes(table: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFr
     cols = MATCH_COLUMNS + KEY_COLS
     merged_touched = j.select(
         *[F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"cur.{c}")).alias(c) for c in cols],
-        take_new.alias("_changed")).checkpoint()
+        take_new.alias("_changed"), F.struct(*[f"cur.{c}" for c in SCORED_COLS + ["_op"]]).alias("_old")).checkpoint()
     changed = merged_touched.where("_changed")
-    old_rows = visible(touched.join(changed.select("match_id"), "match_id", "left_semi"))
+    old_rows = visible(changed.select("_old.*"), SCORED_COLS)       # without scores where the match is new
     delta = standing_contributions(old_rows, -1).unionByName(
         standing_contributions(visible(changed), 1))
     merged = untouched.select(*cols).unionByName(merged_touched.select(*cols))
