@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from conftest import rows_of
+from touchline.functions.joins import join_small
 from touchline.operators.updates import merge_changes
 from touchline.plans import streams
 from touchline.schema import MATCH_COLUMNS
@@ -99,6 +102,34 @@ def test_standings_move_without_reading_the_table_again(spark, tmp_path):
         (0, 1), (0, 4), (1, 0), (3, 2), (4, 1), (5, 3), (6, 1)]
 
 
+def _steps_above_scans(plan):
+    """The lines of a printed plan that a table passes after it is read."""
+    above, found = [], []
+    for line in plan.splitlines():
+        depth = re.search(r"\w", line).start()
+        above = [(d, text) for d, text in above if d < depth] + [(depth, line)]
+        if "FileScan" in line:
+            found += [text for _, text in above]
+    return found
+
+
+def test_untouched_matches_are_not_shuffled_in_a_large_batch(spark, data_root, tmp_path, monkeypatch):
+    d = f"{data_root}/odd"
+    feed.initial_matches(distinct_matches(match_results(spark, d))).write.parquet(f"{tmp_path}/table")
+    # No number of ids counts as small here.
+    monkeypatch.setattr(feed, "join_small", partial(join_small, max_rows=-1))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged, _ = feed.apply_changes(spark.read.parquet(f"{tmp_path}/table"), match_updates(spark, d))
+        steps = _steps_above_scans(merged._jdf.queryExecution().executedPlan().toString())
+        got = rows_of(feed.visible(merged))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert steps and not any("Exchange" in s for s in steps)
+    assert got == rows_of(merge_changes(distinct_matches(match_results(spark, d)), match_updates(spark, d)))
+
+
 def test_updates_per_day_independent_of_batches(spark, data_root):
     d = f"{data_root}/odd"
     folder = _split_feed(spark, d)

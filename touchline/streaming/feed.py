@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.columns import season_of
-from touchline.functions.joins import join_small
+from touchline.functions.joins import join_small, split_by_ids
 from touchline.operators.matches import team_sides
 from touchline.operators.updates import deciding_changes
 from touchline.schema import DELETE, MATCH_COLUMNS
@@ -71,16 +71,18 @@ def apply_changes(table: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFr
     Returns the new table and the standings delta (new minus old
     contributions of the matches the batch actually changed).
 
-    Only matches named in the batch are merged: the batch's match ids are
-    joined against the table after a size check (broadcast when small), so
-    untouched rows pass through without shuffling the table.  What a change
+    Only matches named in the batch are merged.  The table is parted first, so
+    that however many ids the batch has, only the rows that may be among them are
+    joined and shuffled, and all others pass through.  What a change
     replaces is kept beside it, so the delta does not read the table again."""
     d = deciding_changes(batch).select(
         *MATCH_COLUMNS, F.col("op").alias("_op"), F.col("received_at").alias("_received_at"),
         F.col("update_id").alias("_update_id")).checkpoint()
     ids = d.select("match_id")
-    untouched = join_small(table, ids, "match_id", "left_anti")
-    touched = join_small(table, ids, "match_id", "left_semi")
+    apart, near = split_by_ids(table, ids)
+    near = near.checkpoint()
+    untouched = apart.unionByName(join_small(near, ids, "match_id", "left_anti"))
+    touched = join_small(near, ids, "match_id", "left_semi")
     cur, new = touched.alias("cur"), d.alias("new")
     j = cur.join(new, F.col("cur.match_id") == F.col("new.match_id"), "right_outer")
     cur_key = F.struct(F.col("cur._received_at"), F.col("cur._update_id"))
